@@ -6,6 +6,7 @@ The command line and the tests use this catalogue.
 from __future__ import annotations
 
 from marquee.plans import approx, audits, bronze, gold, history, refresh, reports, silver
+from marquee.streaming import jobs as streams
 
 JOBS = {
     "trending_pages_flatten": bronze.build_trending_pages_flatten,
@@ -65,4 +66,8 @@ JOBS = {
     "decade_rating_view": reports.build_decade_rating_view,
     "approx_distinct_titles": approx.build_approx_distinct_titles,
     "approx_popularity_quantiles": approx.build_approx_popularity_quantiles,
+    "trending_stream_bronze": streams.build_trending_stream_bronze,
+    "trending_stream_tracker": streams.build_trending_stream_tracker,
+    "details_stream_bronze": streams.build_details_stream_bronze,
+    "ingest_day_counts_stream": streams.build_ingest_day_counts_stream,
 }

@@ -38,11 +38,12 @@ def keep_non_finite_numbers(record: F.Column) -> F.Column:
     return out
 
 
-def bronze_trending(flat: DataFrame) -> DataFrame:
-    """One bronze row per flattened feed record."""
+def bronze_trending(flat: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One bronze row per flattened feed record; ``carry`` columns are kept in front."""
     rec = J.as_object(F.col("record"))
     media = F.when(J.has_key(rec, "media_type"), J.value(rec, "media_type")).otherwise(F.lit("unknown"))
     return flat.select(
+        *carry,
         F.col("ingested_at"),
         F.lit(TRENDING_SOURCE).alias("source"),
         media.alias("media_type"),
@@ -59,8 +60,8 @@ def bronze_trending(flat: DataFrame) -> DataFrame:
     )
 
 
-def bronze_details(attached: DataFrame) -> DataFrame:
-    """One bronze row per attached detail response."""
+def bronze_details(attached: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """One bronze row per attached detail response; ``carry`` columns are kept in front."""
     body = F.col("body")
     obj = J.as_object(body)
     external = F.from_json(J.value(obj, "external_ids"), schemas.JSON_OBJECT_TEXT)
@@ -68,6 +69,7 @@ def bronze_details(attached: DataFrame) -> DataFrame:
     episodes = F.from_json(J.value(obj, "episode_run_time"), "array<int>")
     runtime = F.when(runtime.isNull() | (runtime == 0), F.get(episodes, 0)).otherwise(runtime)
     return attached.select(
+        *carry,
         F.col("ingested_at"),
         F.lit(DETAILS_SOURCE).alias("source"),
         F.col("media_type"),

@@ -72,7 +72,7 @@ def check_keys(df: DataFrame, table_name: str, keys: Sequence[str]) -> None:
 
 
 @contextlib.contextmanager
-def _overwrite_mode(spark: SparkSession, mode: str):
+def overwrite_mode(spark: SparkSession, mode: str):
     """Run writes under ``spark.sql.sources.partitionOverwriteMode`` = mode, then restore it."""
     key = "spark.sql.sources.partitionOverwriteMode"
     before = spark.conf.get(key, "static")
@@ -114,14 +114,14 @@ def replace_dates(spark: SparkSession, df: DataFrame, path: str, schema, dates:
     table = _as_table(spark, path, schema, date_col)
     try:
         ordered = new.select([c for c in new.columns if c != date_col] + [date_col])
-        with _overwrite_mode(spark, "dynamic"):
+        with overwrite_mode(spark, "dynamic"):
             ordered.write.insertInto(table, overwrite=True)
         # The dates written are a subset of the caller's list, so this is bounded by it.
         written = {r[0] for r in new.select(date_col).distinct().collect()}
         cols = ", ".join(f"`{f.name}`" for f in schema.fields if f.name != date_col)
         nothing = f"{table}_empty"
         spark.createDataFrame([], schema).createOrReplaceTempView(nothing)
-        with _overwrite_mode(spark, "static"):
+        with overwrite_mode(spark, "static"):
             for d in dates:
                 if d not in written:
                     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{date_col}` = DATE'{d}') "
@@ -142,7 +142,7 @@ def overwrite_present_dates(spark: SparkSession, df: DataFrame, path: str, schem
     table = _as_table(spark, path, schema, date_col)
     try:
         ordered = new.select([c for c in new.columns if c != date_col] + [date_col])
-        with _overwrite_mode(spark, "dynamic"):
+        with overwrite_mode(spark, "dynamic"):
             ordered.write.insertInto(table, overwrite=True)
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
