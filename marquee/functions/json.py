@@ -1,8 +1,8 @@
 """JSON payload helpers.
 
-Payloads are parsed with ``from_json`` against declared schemas. A parse into
-``map<string,string>`` keeps every top-level value as text and tells an absent
-key from an explicit null, which the field defaults of the job depend on.
+Payloads are parsed once each with ``from_json`` against a declared schema
+whose scalars are text and whose type-sensitive fields are variants, with a
+corrupt-record column that marks bodies that are not well-formed JSON objects.
 """
 
 from __future__ import annotations
@@ -12,39 +12,37 @@ from pyspark.sql import functions as F
 
 from marquee import schemas
 
+_PARSE_OPTIONS = {"columnNameOfCorruptRecord": schemas.CORRUPT_RECORD}
 
-def as_object(text: Column) -> Column:
-    """Top-level JSON object as a text map; null unless text is a well-formed object."""
-    return F.from_json(text, schemas.JSON_OBJECT_TEXT)
 
+def parse(text: Column, schema: str) -> Column:
+    """Parse JSON text into ``schema``; malformed or non-object text sets the corrupt column."""
+    return F.from_json(text, schema, _PARSE_OPTIONS)
 
-def is_object(text: Column) -> Column:
-    return as_object(text).isNotNull()
 
+def is_object(parsed: Column) -> Column:
+    """True when the parsed text was a well-formed JSON object."""
+    return parsed.isNotNull() & parsed.getField(schemas.CORRUPT_RECORD).isNull()
 
-def has_key(obj: Column, key: str) -> Column:
-    """True if the key is present, even with a null value; false for a null object."""
-    return F.coalesce(F.map_contains_key(obj, key), F.lit(False))
 
+def variant_int(v: Column) -> Column:
+    """A variant holding a JSON integer (within int range) as int; null for any other JSON type."""
+    return F.when(F.schema_of_variant(v) == F.lit("BIGINT"), F.try_variant_get(v, "$", "int"))
 
-def value(obj: Column, key: str) -> Column:
-    return obj.getItem(key)
 
+def variant_text(v: Column) -> Column:
+    """A variant as text; null for SQL null or JSON null."""
+    return F.try_variant_get(v, "$", "string")
 
-def text_or_fallback(obj: Column, first: str, second: str) -> Column:
-    """The first field unless it is null or empty, else the second one as it is."""
-    a = value(obj, first)
-    return F.when(a.isNull() | (a == F.lit("")), value(obj, second)).otherwise(a)
 
+def json_text_or_empty_array(v: Column) -> Column:
+    """A variant field as JSON text: '[]' if the key was absent, 'null' if it was null."""
+    return F.when(v.isNull(), F.lit("[]")).otherwise(F.to_json(v))
 
-def json_field_text(text: Column, key: str) -> Column:
-    """A top-level field of a JSON object as JSON text: '[]' if absent, 'null' if null.
 
-    The field is parsed as a variant, so strings keep their quotes and the text
-    of arrays and objects is canonical JSON.
-    """
-    v = F.from_json(text, f"`{key}` variant").getField(key)
-    return F.when(v.isNull(), F.lit("[]")).otherwise(F.to_json(v))
+def first_or_fallback(first: Column, second: Column) -> Column:
+    """The first value unless it is null or empty, else the second one as it is."""
+    return F.when(first.isNull() | (first == F.lit("")), second).otherwise(first)
 
 
 def as_long(text: Column) -> Column:

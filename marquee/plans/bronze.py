@@ -40,47 +40,47 @@ def keep_non_finite_numbers(record: F.Column) -> F.Column:
 
 def bronze_trending(flat: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One bronze row per flattened feed record; ``carry`` columns are kept in front."""
-    rec = J.as_object(F.col("record"))
-    media = F.when(J.has_key(rec, "media_type"), J.value(rec, "media_type")).otherwise(F.lit("unknown"))
+    if "_rec" not in flat.columns:
+        flat = flat.withColumn("_rec", J.parse(F.col("record"), schemas.TRENDING_RECORD))
+    rec = F.col("_rec")
+    media = F.when(rec["media_type"].isNull(), F.lit("unknown")).otherwise(J.variant_text(rec["media_type"]))
     return flat.select(
         *carry,
         F.col("ingested_at"),
         F.lit(TRENDING_SOURCE).alias("source"),
         media.alias("media_type"),
-        J.as_long(J.value(rec, "id")).alias("tmdb_id"),
-        J.text_or_fallback(rec, "title", "name").alias("title"),
-        J.text_or_fallback(rec, "original_title", "original_name").alias("original_title"),
-        J.value(rec, "overview").alias("overview"),
-        J.nan_to_null(J.as_double(J.value(rec, "popularity"))).alias("popularity"),
-        J.as_double(J.value(rec, "vote_average")).alias("vote_average"),
-        J.as_long(J.value(rec, "vote_count")).alias("vote_count"),
-        J.text_or_fallback(rec, "release_date", "first_air_date").alias("release_date"),
-        J.json_field_text(F.col("record"), "genre_ids").alias("genre_ids"),
+        J.as_long(F.col("_rec.id")).alias("tmdb_id"),
+        J.first_or_fallback(F.col("_rec.title"), F.col("_rec.name")).alias("title"),
+        J.first_or_fallback(F.col("_rec.original_title"), F.col("_rec.original_name")).alias("original_title"),
+        F.col("_rec.overview").alias("overview"),
+        J.nan_to_null(J.as_double(F.col("_rec.popularity"))).alias("popularity"),
+        J.as_double(F.col("_rec.vote_average")).alias("vote_average"),
+        J.as_long(F.col("_rec.vote_count")).alias("vote_count"),
+        J.first_or_fallback(F.col("_rec.release_date"), F.col("_rec.first_air_date")).alias("release_date"),
+        J.json_text_or_empty_array(F.col("_rec.genre_ids")).alias("genre_ids"),
         keep_non_finite_numbers(F.col("record")).alias("raw_json"),
     )
 
 
 def bronze_details(attached: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One bronze row per attached detail response; ``carry`` columns are kept in front."""
-    body = F.col("body")
-    obj = J.as_object(body)
-    external = F.from_json(J.value(obj, "external_ids"), schemas.JSON_OBJECT_TEXT)
-    runtime = J.as_int(J.value(obj, "runtime"))
-    episodes = F.from_json(J.value(obj, "episode_run_time"), "array<int>")
-    runtime = F.when(runtime.isNull() | (runtime == 0), F.get(episodes, 0)).otherwise(runtime)
-    return attached.select(
+    body = J.parse(F.col("body"), schemas.DETAIL_PAYLOAD)
+    runtime = J.as_int(F.col("_d.runtime"))
+    episodes = F.try_variant_get(F.col("_d.episode_run_time"), "$[0]", "int")
+    runtime = F.when(runtime.isNull() | (runtime == 0), episodes).otherwise(runtime)
+    return attached.withColumn("_d", body).select(
         *carry,
         F.col("ingested_at"),
         F.lit(DETAILS_SOURCE).alias("source"),
         F.col("media_type"),
-        J.as_long(J.value(obj, "id")).alias("tmdb_id"),
-        J.value(external, "imdb_id").alias("imdb_id"),
+        J.as_long(F.col("_d.id")).alias("tmdb_id"),
+        F.try_variant_get(F.col("_d.external_ids"), "$.imdb_id", "string").alias("imdb_id"),
         runtime.alias("runtime"),
-        J.as_long(J.value(obj, "revenue")).alias("revenue"),
-        J.as_long(J.value(obj, "budget")).alias("budget"),
-        J.json_field_text(body, "genres").alias("genres"),
-        J.json_field_text(body, "networks").alias("networks"),
-        body.alias("raw_json"),
+        J.as_long(F.col("_d.revenue")).alias("revenue"),
+        J.as_long(F.col("_d.budget")).alias("budget"),
+        J.json_text_or_empty_array(F.col("_d.genres")).alias("genres"),
+        J.json_text_or_empty_array(F.col("_d.networks")).alias("networks"),
+        F.col("body").alias("raw_json"),
     )
 
 
@@ -100,11 +100,11 @@ def bronze_ratings(scan: DataFrame) -> DataFrame:
 # Landed tables to bronze rows.
 
 def trending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bronze_trending(feed.flatten_pages(tables.trending_pages(spark, data_dir)))
+    return bronze_trending(feed.flatten_pages(tables.trending_pages(spark, data_dir), parse_records=True))
 
 
 def worklist_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.detail_worklist(feed.flatten_pages(tables.trending_pages(spark, data_dir)))
+    return feed.detail_worklist(feed.flatten_pages(tables.trending_pages(spark, data_dir), parse_records=True))
 
 
 def attached_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -131,7 +131,7 @@ def build_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     stored = {}
     for name, df in gold.metrics(silver).items():
         path = f"{root}/{name}"
-        storage.check_keys(df, name, schemas.KEYS[name])
-        storage.replace_dates(spark, df, path, schemas.METRIC_SCHEMAS[name], dates)
+        storage.replace_dates(spark, df, path, schemas.METRIC_SCHEMAS[name], dates,
+                              table_name=name, keys=schemas.KEYS[name])
         stored[name] = storage.read_dated(spark, path, schemas.METRIC_SCHEMAS[name])
     return gold.gold_summary(silver, stored)

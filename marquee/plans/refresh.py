@@ -81,12 +81,12 @@ def daily_refresh(spark: SparkSession, data_dir: str, warehouse: str, start=None
     in_range = gold.in_dates(silver, start, end)
 
     silver_path = f"{warehouse}/silver_titles"
-    storage.check_keys(in_range, "silver_titles", schemas.KEYS["silver_titles"])
-    storage.replace_dates(spark, in_range, silver_path, schemas.SILVER_TITLES, days)
+    storage.replace_dates(spark, in_range, silver_path, schemas.SILVER_TITLES, days,
+                          table_name="silver_titles", keys=schemas.KEYS["silver_titles"])
 
     for name, df in gold.metrics(silver, start, end).items():
-        storage.check_keys(df, name, schemas.KEYS[name])
-        storage.replace_dates(spark, df, f"{warehouse}/{name}", schemas.METRIC_SCHEMAS[name], days)
+        storage.replace_dates(spark, df, f"{warehouse}/{name}", schemas.METRIC_SCHEMAS[name], days,
+                              table_name=name, keys=schemas.KEYS[name])
 
     export = f"{warehouse}/silver_history"
     if not tables.path_exists(spark, export):

@@ -39,8 +39,25 @@ RATINGS_TSV = T.StructType([
     T.StructField("numVotes", T.StringType()),
 ])
 
+# Payload schemas. Scalars are read as text and cast afterwards, and fields
+# whose JSON type or absence matters are variants (an absent key is SQL null, a
+# JSON null is a variant null). No field can then fail on its type, so the
+# corrupt-record column is set exactly when a body is not a well-formed JSON
+# object, and one parse serves both the validity check and the fields.
+CORRUPT_RECORD = "_corrupt_record"
+
 # Feed page envelope: each results element is kept as its JSON text.
-PAGE_ENVELOPE = "page int, total_pages int, results array<string>"
+PAGE_ENVELOPE = f"page variant, total_pages variant, results array<string>, {CORRUPT_RECORD} string"
+
+# A trending record.
+TRENDING_RECORD = ("id string, media_type variant, title string, name string, original_title string, "
+                   "original_name string, overview string, popularity string, vote_average string, "
+                   "vote_count string, release_date string, first_air_date string, genre_ids variant, "
+                   f"{CORRUPT_RECORD} string")
+
+# A details payload.
+DETAIL_PAYLOAD = ("id string, runtime string, episode_run_time variant, revenue string, budget string, "
+                  f"genres variant, networks variant, external_ids variant, {CORRUPT_RECORD} string")
 
 # Top-level JSON object with every value kept as text; a null value and an
 # absent key stay distinguishable through map_contains_key.

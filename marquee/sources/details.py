@@ -10,11 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marquee import schemas
 from marquee.functions import json as J
 
 
 def is_success(status, body):
-    return (status >= 200) & (status <= 299) & J.is_object(body)
+    return (status >= 200) & (status <= 299) & J.is_object(J.parse(body, schemas.DETAIL_PAYLOAD))
 
 
 def with_success(responses: DataFrame) -> DataFrame:
@@ -30,9 +31,14 @@ def worklist_pairs(worklist: DataFrame) -> DataFrame:
 
 
 def detail_responses_attach(worklist: DataFrame, responses: DataFrame) -> DataFrame:
-    """Worklist pairs with a successful response, carrying the smallest successful body."""
-    bodies = (with_success(responses).filter(F.col("_ok"))
-              .groupBy("fetch_id", "path").agg(F.min("body").alias("body")))
+    """Worklist pairs with a successful response, carrying the smallest successful body.
+
+    Success is a condition inside the aggregate rather than a filter, so the
+    body is parsed once, in the projection before the partial aggregation.
+    """
+    bodies = (with_success(responses)
+              .groupBy("fetch_id", "path").agg(F.min(F.when(F.col("_ok"), F.col("body"))).alias("body"))
+              .filter(F.col("body").isNotNull()))
     return (worklist_pairs(worklist).join(bodies, ["fetch_id", "path"], "inner")
             .select("fetch_id", "path", "tmdb_id", "media_type", "ingested_at", "body"))
 
@@ -40,7 +46,8 @@ def detail_responses_attach(worklist: DataFrame, responses: DataFrame) -> DataFr
 def invalid_responses(responses: DataFrame) -> DataFrame:
     """2xx responses whose body is not a JSON object; failed requests are not listed."""
     status_ok = (F.col("status") >= 200) & (F.col("status") <= 299)
-    return responses.filter(status_ok & ~F.coalesce(J.is_object(F.col("body")), F.lit(False)))
+    parsed = J.parse(F.col("body"), schemas.DETAIL_PAYLOAD)
+    return responses.filter(status_ok & ~F.coalesce(J.is_object(parsed), F.lit(False)))
 
 
 def detail_fetch_gaps(worklist: DataFrame, responses: DataFrame) -> DataFrame:

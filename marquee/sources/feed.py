@@ -22,47 +22,67 @@ MAX_PAGES = 5
 
 
 def with_envelope(pages: DataFrame) -> DataFrame:
-    """Add ``_env`` (page, total_pages, results) and ``_valid`` to landed pages."""
-    env = F.from_json(F.col("body"), schemas.PAGE_ENVELOPE)
-    parsed = pages.withColumn("_env", env)
-    valid = (J.is_object(F.col("body"))
+    """Add ``_env`` (page, total_pages, results) and ``_valid`` to landed pages, parsing each body once."""
+    env = J.parse(F.col("body"), schemas.PAGE_ENVELOPE)
+    parsed = pages.withColumn("_raw", env).withColumn("_env", F.struct(
+        J.variant_int(F.col("_raw.page")).alias("page"),
+        J.variant_int(F.col("_raw.total_pages")).alias("total_pages"),
+        F.col("_raw.results").alias("results")))
+    valid = (J.is_object(F.col("_raw"))
              & F.col("_env.page").isNotNull() & (F.col("_env.page") >= 1)
              & F.col("_env.results").isNotNull())
-    return parsed.withColumn("_valid", F.coalesce(valid, F.lit(False)))
+    return parsed.withColumn("_valid", F.coalesce(valid, F.lit(False))).drop("_raw")
 
 
 def used_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """The landings a fetch uses under the stop rule: fetch_id, ingested_at, page, results."""
+    """The landings a fetch uses under the stop rule: fetch_id, ingested_at, page, results.
+
+    Landings are ranked per (fetch, page) with usable ones first and filtered
+    after the window, so the validity test never becomes a filter pushed into
+    the scan, where it would parse each body again. The partial group limit
+    before the shuffle keeps repeated landings of a page map-side.
+    """
     env = with_envelope(pages)
-    # Pages past the cap are never used, so each fetch keeps at most max_pages rows
-    # for the stop-rule window below.
-    candidates = (env.filter(F.col("_valid") & (F.col("_env.page") <= max_pages))
-                     .select("fetch_id", "ingested_at", "body",
-                             F.col("_env.page").alias("page"),
-                             F.col("_env.total_pages").alias("total_pages"),
-                             F.col("_env.results").alias("results")))
-    chosen = latest_per_key(candidates, ["fetch_id", "page"],
-                            [F.col("ingested_at").asc(), F.col("body").asc()])
+    page = F.col("_env.page")
+    ranked = env.select("fetch_id", "ingested_at", "body", page.alias("page"),
+                        F.col("_env.total_pages").alias("total_pages"),
+                        F.col("_env.results").alias("results"),
+                        (F.col("_valid") & (page <= max_pages)).alias("_usable"))
+    per_page = Window.partitionBy("fetch_id", "page").orderBy(
+        F.col("_usable").desc(), F.col("ingested_at").asc(), F.col("body").asc())
+    chosen = (ranked.withColumn("_rn", F.row_number().over(per_page))
+                    .filter((F.col("_rn") == 1) & F.col("_usable"))
+                    .drop("_rn", "_usable", "body"))
     stops = ((F.size("results") == 0)
              | (F.col("page") >= F.coalesce(F.col("total_pages"), F.lit(1)))
              | (F.col("page") >= F.lit(max_pages)))
-    flags = chosen.select("fetch_id", "page", stops.alias("_stop"))
+    # At most max_pages chosen landings per fetch reach this window.
     in_order = Window.partitionBy("fetch_id").orderBy("page")
     whole = Window.partitionBy("fetch_id")
-    kept = (flags.withColumn("_rank", F.row_number().over(in_order))
-                 .withColumn("_first_stop", F.min(F.when(F.col("_stop"), F.col("page"))).over(whole))
-                 .filter((F.col("page") == F.col("_rank"))
-                         & (F.col("_first_stop").isNull() | (F.col("page") <= F.col("_first_stop"))))
-                 .select("fetch_id", "page"))
-    return (chosen.join(kept, ["fetch_id", "page"], "left_semi")
-                  .select("fetch_id", "ingested_at", "page", "results"))
+    kept = (chosen.withColumn("_rank", F.row_number().over(in_order))
+                  .withColumn("_first_stop", F.min(F.when(stops, F.col("page"))).over(whole))
+                  .filter((F.col("page") == F.col("_rank"))
+                          & (F.col("_first_stop").isNull() | (F.col("page") <= F.col("_first_stop")))))
+    return kept.select("fetch_id", "ingested_at", "page", "results")
 
 
-def flatten_pages(pages: DataFrame, max_pages: int = MAX_PAGES) -> DataFrame:
-    """One row per results element of each used page, with its 0-based position."""
+def flatten_pages(pages: DataFrame, max_pages: int = MAX_PAGES, parse_records: bool = False) -> DataFrame:
+    """One row per results element of each used page, with its 0-based position.
+
+    With ``parse_records`` each row also carries ``_rec``, the record parsed as
+    a trending record. The parse happens inside the explode, so later filters
+    on its fields cannot push a second parse below it.
+    """
     used = used_pages(pages, max_pages)
-    return used.select("fetch_id", "ingested_at", "page",
-                       F.posexplode("results").alias("position", "record"))
+    if not parse_records:
+        return used.select("fetch_id", "ingested_at", "page",
+                           F.posexplode("results").alias("position", "record"))
+    elements = F.transform("results", lambda r: F.struct(
+        r.alias("record"), J.parse(r, schemas.TRENDING_RECORD).alias("_rec")))
+    exploded = used.select("fetch_id", "ingested_at", "page",
+                           F.posexplode(elements).alias("position", "_element"))
+    return exploded.select("fetch_id", "ingested_at", "page", "position",
+                           F.col("_element.record").alias("record"), F.col("_element._rec").alias("_rec"))
 
 
 def trending_pages_flatten(pages: DataFrame) -> DataFrame:
@@ -80,9 +100,9 @@ def detail_worklist(flat: DataFrame) -> DataFrame:
     A record is skipped if its id is null or 0, or if its media_type is present
     but not 'movie' or 'tv' (an explicit null too); an absent type means 'movie'.
     """
-    rec = J.as_object(F.col("record"))
-    tmdb_id = J.as_long(J.value(rec, "id"))
-    media = F.when(J.has_key(rec, "media_type"), J.value(rec, "media_type")).otherwise(F.lit("movie"))
+    rec = F.col("_rec") if "_rec" in flat.columns else J.parse(F.col("record"), schemas.TRENDING_RECORD)
+    tmdb_id = J.as_long(rec["id"])
+    media = F.when(rec["media_type"].isNull(), F.lit("movie")).otherwise(J.variant_text(rec["media_type"]))
     picked = (flat.select("fetch_id", "page", "position", "ingested_at",
                           tmdb_id.alias("tmdb_id"), media.alias("media_type"))
                   .filter(F.col("tmdb_id").isNotNull() & (F.col("tmdb_id") != 0)

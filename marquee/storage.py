@@ -94,30 +94,52 @@ def _as_table(spark: SparkSession, path: str, schema, date_col: str) -> str:
     return name
 
 
+def _date_summary(new: DataFrame, date_col: str, keys: Sequence[str] | None,
+                  nullable: Sequence[str]) -> list:
+    """One pass over the new rows: per date, the largest key count and whether a key part is null.
+
+    At most one row per date comes back, so the collect is bounded by the dates written.
+    """
+    if not keys:
+        return [(r[0], 1, False) for r in new.select(date_col).distinct().collect()]
+    null_part = F.lit(False)
+    for k in keys:
+        if k not in nullable:
+            null_part = null_part | F.col(k).isNull()
+    per_key = new.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.max(null_part).alias("_null"))
+    per_date = per_key.groupBy(date_col).agg(F.max("_n").alias("_n"), F.max("_null").alias("_null"))
+    return [(r[0], r[1], r[2]) for r in per_date.collect()]
+
+
 def replace_dates(spark: SparkSession, df: DataFrame, path: str, schema, dates: Iterable,
-                  date_col: str = "snapshot_date") -> None:
+                  date_col: str = "snapshot_date", table_name: str | None = None,
+                  keys: Sequence[str] | None = None) -> None:
     """Make the stored dates ``dates`` hold exactly df's rows for them.
 
     Rows of df outside ``dates`` are ignored; other stored dates are untouched.
     A listed date with no new rows ends up empty. Running it again with the same
-    rows leaves the table as it is.
+    rows leaves the table as it is. With ``keys``, the write stops before any
+    file is touched if the rows hold a duplicate or null key.
     """
     dates = sorted(set(dates))
     if not dates:
         return
-    from marquee.schemas import select_schema
+    from marquee.schemas import NULLABLE_KEY_PARTS, select_schema
     new = select_schema(df, schema).filter(F.col(date_col).isin(dates))
+    summary = _date_summary(new, date_col, keys, NULLABLE_KEY_PARTS.get(table_name, ()))
+    if any(n > 1 or has_null for _, n, has_null in summary):
+        check_keys(new, table_name or path, keys)
+    written = {d for d, _, _ in summary}
     if not path_exists(spark, path):
         # First write creates the layout; empty dates simply have no folder.
-        (new.write.mode("append").partitionBy(date_col).parquet(path))
+        new.write.mode("append").partitionBy(date_col).parquet(path)
         return
     table = _as_table(spark, path, schema, date_col)
     try:
-        ordered = new.select([c for c in new.columns if c != date_col] + [date_col])
-        with overwrite_mode(spark, "dynamic"):
-            ordered.write.insertInto(table, overwrite=True)
-        # The dates written are a subset of the caller's list, so this is bounded by it.
-        written = {r[0] for r in new.select(date_col).distinct().collect()}
+        if written:
+            ordered = new.select([c for c in new.columns if c != date_col] + [date_col])
+            with overwrite_mode(spark, "dynamic"):
+                ordered.write.insertInto(table, overwrite=True)
         cols = ", ".join(f"`{f.name}`" for f in schema.fields if f.name != date_col)
         nothing = f"{table}_empty"
         spark.createDataFrame([], schema).createOrReplaceTempView(nothing)

@@ -64,7 +64,7 @@ class TrendingStream:
         log.store_landings(batch, self.pages, batch_id)
         before = log.prior_dates(spark, self.log, self.versions, ids) if self.with_tracker else []
         pages = log.read_landings(spark, self.pages, schemas.TRENDING_PAGES, ids, buckets)
-        rows = bronze.bronze_trending(feed.flatten_pages(pages), carry=("fetch_id",))
+        rows = bronze.bronze_trending(feed.flatten_pages(pages, parse_records=True), carry=("fetch_id",))
         log.write_version(rows, self.log, self.versions, ids, batch_id, "ingested_at")
         if self.with_tracker:
             now = [r[0] for r in rows.select(F.to_date("ingested_at")).distinct().collect()]
@@ -127,7 +127,7 @@ class DetailsStream:
         log.store_landings(response_rows, self.responses, batch_id)
         pages = log.read_landings(spark, self.pages, schemas.TRENDING_PAGES, ids, buckets)
         responses = log.read_landings(spark, self.responses, schemas.DETAIL_RESPONSES, ids, buckets)
-        worklist = feed.detail_worklist(feed.flatten_pages(pages))
+        worklist = feed.detail_worklist(feed.flatten_pages(pages, parse_records=True))
         attached = details.detail_responses_attach(worklist, responses)
         rows = bronze.bronze_details(attached, carry=("fetch_id",))
         log.write_version(rows, self.log, self.versions, ids, batch_id, "ingested_at")

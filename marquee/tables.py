@@ -17,7 +17,21 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
-    return spark.read.schema(schema).parquet(table_path(data_dir, name))
+    return spread(spark.read.schema(schema).parquet(table_path(data_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than there are cores.
+
+    A file stored as one large row group is read by a single task, and every
+    JSON body in it would then be parsed by that task alone. A scan over many
+    files already has enough partitions and is left as it is, so on a cluster
+    this adds no shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
