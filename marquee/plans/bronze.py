@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from marquee import schemas, tables
 from marquee.functions import json as J
 from marquee.sources import bulk, details, feed
+from marquee.workspace import materialize
 
 # Source names stamped on each bronze table.
 TRENDING_SOURCE = "tmdb_trending"
@@ -99,12 +100,34 @@ def bronze_ratings(scan: DataFrame) -> DataFrame:
 
 # Landed tables to bronze rows.
 
+TRENDING_COLUMNS = [f.name for f in schemas.BRONZE_TRENDING.fields]
+
+
+def feed_records(pages: DataFrame) -> DataFrame:
+    """Flattened records parsed once: bronze trending columns plus what a details lookup needs.
+
+    Plans that need both the bronze trending rows and the details worklist
+    materialise this once, so the pages are scanned and parsed a single time.
+    """
+    flat = feed.flatten_pages(pages, parse_records=True)
+    flat = flat.withColumn("_lookup_type", feed.lookup_type(F.col("_rec")))
+    return bronze_trending(flat, carry=("fetch_id", "page", "position", "_lookup_type"))
+
+
+def trending_of(records: DataFrame) -> DataFrame:
+    return records.select(*TRENDING_COLUMNS)
+
+
+def details_of(records: DataFrame, responses: DataFrame) -> DataFrame:
+    return bronze_details(details.detail_responses_attach(feed.detail_worklist(records), responses))
+
+
 def trending_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bronze_trending(feed.flatten_pages(tables.trending_pages(spark, data_dir), parse_records=True))
+    return trending_of(feed_records(tables.trending_pages(spark, data_dir)))
 
 
 def worklist_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return feed.detail_worklist(feed.flatten_pages(tables.trending_pages(spark, data_dir), parse_records=True))
+    return feed.detail_worklist(feed_records(tables.trending_pages(spark, data_dir)))
 
 
 def attached_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,6 +139,12 @@ def details_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_details(attached_rows(spark, data_dir))
 
 
+def landed_bronze(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Bronze trending and details rows of the landed feeds, the pages parsed once."""
+    records = materialize(feed_records(tables.trending_pages(spark, data_dir)))
+    return trending_of(records), details_of(records, tables.detail_responses(spark, data_dir))
+
+
 def basics_rows(spark: SparkSession, data_dir: str, run_at=DEFAULT_RUN_AT) -> DataFrame:
     return bronze_basics(bulk.title_basics_scan(tables.title_basics(spark, data_dir)), run_at)
 
@@ -160,8 +189,8 @@ def build_bronze_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_bronze_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return bronze_duplicate_audit(trending_rows(spark, data_dir), details_rows(spark, data_dir),
-                                  ratings_rows(spark, data_dir))
+    trending, detail = landed_bronze(spark, data_dir)
+    return bronze_duplicate_audit(trending, detail, ratings_rows(spark, data_dir))
 
 
 def build_trending_pages_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,9 +38,10 @@ REFRESHED_TABLES = ("silver_titles",) + schemas.METRICS
 
 def land_bronze(spark: SparkSession, data_dir: str, warehouse: str, run_at=bronze.DEFAULT_RUN_AT) -> None:
     """Append this run's bronze rows to the four bronze tables."""
+    trending, detail = bronze.landed_bronze(spark, data_dir)
     rows = {
-        "bronze_trending": bronze.trending_rows(spark, data_dir),
-        "bronze_details": bronze.details_rows(spark, data_dir),
+        "bronze_trending": trending,
+        "bronze_details": detail,
         "bronze_basics": bronze.basics_rows(spark, data_dir, run_at),
         "bronze_ratings": bronze.ratings_rows(spark, data_dir),
     }
@@ -67,7 +68,7 @@ def daily_refresh(spark: SparkSession, data_dir: str, warehouse: str, start=None
     land_bronze(spark, data_dir, warehouse, run_at)
     first = None if start is None else start - dt.timedelta(days=1)
     trending = silver_plans.latest_trending(read_bronze(spark, warehouse, "bronze_trending", first, end))
-    detail = silver_plans.latest_details(read_bronze(spark, warehouse, "bronze_details", first, end))
+    detail = materialize(silver_plans.latest_details(read_bronze(spark, warehouse, "bronze_details", first, end)))
     silver = materialize(silver_plans.silver_titles(
         trending, detail, read_bronze(spark, warehouse, "bronze_ratings")))
     if start is None or end is None:

@@ -16,6 +16,7 @@ from marquee.functions import json as J
 from marquee.functions.text import leading_year
 from marquee.operators.latest import latest_per_key, tie_break
 from marquee.plans import bronze
+from marquee.workspace import materialize
 
 TRENDING_COLUMNS = ["snapshot_date", "tmdb_id", "media_type", "title", "popularity",
                     "vote_average", "vote_count", "release_date"]
@@ -158,9 +159,19 @@ def details_from_landed(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_details(bronze.details_rows(spark, data_dir))
 
 
+def landed_latest(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """Latest trending and latest details rows of the landed feeds, each computed once.
+
+    The latest details feed both the snapshot join and the IMDb ids that cut
+    the ratings, so they are materialised.
+    """
+    trending, detail = bronze.landed_bronze(spark, data_dir)
+    return latest_trending(trending), materialize(latest_details(detail))
+
+
 def silver_from_landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_titles(trending_from_landed(spark, data_dir), details_from_landed(spark, data_dir),
-                         bronze.ratings_rows(spark, data_dir))
+    t, d = landed_latest(spark, data_dir)
+    return silver_titles(t, d, bronze.ratings_rows(spark, data_dir))
 
 
 def build_latest_trending(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -192,9 +203,8 @@ def build_silver_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_silver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    d = details_from_landed(spark, data_dir)
-    s = silver_titles(trending_from_landed(spark, data_dir), d, bronze.ratings_rows(spark, data_dir))
-    return silver_coverage(s, d)
+    t, d = landed_latest(spark, data_dir)
+    return silver_coverage(silver_titles(t, d, bronze.ratings_rows(spark, data_dir)), d)
 
 
 def build_namesake_titles(spark: SparkSession, data_dir: str) -> DataFrame:

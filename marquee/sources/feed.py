@@ -94,15 +94,24 @@ def invalid_pages(pages: DataFrame) -> DataFrame:
     return with_envelope(pages).filter(~F.col("_valid")).drop("_env", "_valid")
 
 
+def lookup_type(rec) -> F.Column:
+    """The media type a details lookup uses: 'movie' when the key is absent, null when it is null."""
+    return F.when(rec["media_type"].isNull(), F.lit("movie")).otherwise(J.variant_text(rec["media_type"]))
+
+
 def detail_worklist(flat: DataFrame) -> DataFrame:
     """Records that need a details lookup, with the lookup path; no deduplication.
 
     A record is skipped if its id is null or 0, or if its media_type is present
     but not 'movie' or 'tv' (an explicit null too); an absent type means 'movie'.
+    ``flat`` is flattened pages, or parsed records that already carry
+    ``tmdb_id`` and ``_lookup_type``.
     """
-    rec = F.col("_rec") if "_rec" in flat.columns else J.parse(F.col("record"), schemas.TRENDING_RECORD)
-    tmdb_id = J.as_long(rec["id"])
-    media = F.when(rec["media_type"].isNull(), F.lit("movie")).otherwise(J.variant_text(rec["media_type"]))
+    if "_lookup_type" in flat.columns:
+        tmdb_id, media = F.col("tmdb_id"), F.col("_lookup_type")
+    else:
+        rec = F.col("_rec") if "_rec" in flat.columns else J.parse(F.col("record"), schemas.TRENDING_RECORD)
+        tmdb_id, media = J.as_long(rec["id"]), lookup_type(rec)
     picked = (flat.select("fetch_id", "page", "position", "ingested_at",
                           tmdb_id.alias("tmdb_id"), media.alias("media_type"))
                   .filter(F.col("tmdb_id").isNotNull() & (F.col("tmdb_id") != 0)
