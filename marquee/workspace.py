@@ -1,10 +1,12 @@
 """Shared folders for materialised intermediates and job-owned tables.
 
-Intermediates that several plans reuse are cut from their lineage with a
-reliable ``checkpoint()`` into the cluster's shared checkpoint folder
-(``spark.checkpoint.dir``), so a lost executor never forces a recompute from
-the landed files. A session without that setting gets a private folder only
-when it runs in local mode; a cluster must name a shared folder.
+Intermediates that several plans reuse are written once as Parquet into a
+fresh folder of the cluster's shared checkpoint folder (``spark.checkpoint.dir``)
+and read back, which cuts their lineage: a lost executor never forces a
+recompute from the landed files. Unlike an RDD checkpoint of uncached rows,
+the plan runs once and the copy is columnar. A session without that setting
+gets a private folder only when it runs in local mode; a cluster must name a
+shared folder.
 """
 
 from __future__ import annotations
@@ -36,6 +38,8 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write df once to the shared checkpoint folder and read it back from there."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write df once as Parquet under the shared folder and read it back from there."""
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
