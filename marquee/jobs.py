@@ -27,6 +27,7 @@ JOBS = {
     "latest_trending": silver.build_latest_trending,
     "latest_details": silver.build_latest_details,
     "latest_ratings": silver.build_latest_ratings,
+    "rating_drift": silver.build_rating_drift,
     "genre_names": silver.build_genre_names,
     "network_names": silver.build_network_names,
     "release_year": silver.build_release_year,

@@ -337,6 +337,20 @@ NAMESAKE_TITLES_SQL = _with("""
 SELECT snapshot_date, title, count(DISTINCT tmdb_id) AS id_count,
        array_to_string(list_transform(list_sort(list_distinct(list(tmdb_id))), lambda x: CAST(x AS VARCHAR)), ',') AS ids
 FROM silver GROUP BY snapshot_date, title HAVING count(DISTINCT tmdb_id) >= 2""", details=True)
+RATING_DRIFT_SQL = _with(""",
+drops AS (
+  SELECT tconst, ingested_at, average_rating, num_votes FROM (
+    SELECT *, row_number() OVER (PARTITION BY tconst, ingested_at
+                                 ORDER BY average_rating ASC NULLS LAST, num_votes ASC NULLS LAST) AS rn
+    FROM br WHERE tconst IS NOT NULL) WHERE rn = 1),
+paired AS (
+  SELECT d.*, p.ingested_at AS previous_landed_at, p.average_rating AS previous_rating, p.num_votes AS previous_votes
+  FROM drops d JOIN drops p ON p.tconst = d.tconst
+   AND p.ingested_at = (SELECT max(q.ingested_at) FROM drops q WHERE q.tconst = d.tconst AND q.ingested_at < d.ingested_at))
+SELECT ingested_at AS landed_at, tconst, previous_landed_at, previous_rating, average_rating, previous_votes, num_votes,
+       average_rating - previous_rating AS rating_change, num_votes - previous_votes AS vote_change
+FROM paired
+WHERE average_rating IS DISTINCT FROM previous_rating OR num_votes IS DISTINCT FROM previous_votes""", details=True)
 TITLE_BASICS_SCAN_SQL = """
 SELECT """ + ", ".join(
     f"CASE WHEN {src} = '\\N' OR {src} = '' THEN NULL ELSE {src} END AS {dst}"

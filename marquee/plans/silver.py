@@ -8,7 +8,7 @@ ratings on the IMDb id; both joins are left joins.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas
@@ -49,6 +49,30 @@ def latest_ratings(bronze_ratings: DataFrame) -> DataFrame:
     return latest_per_key(rows, ["tconst"], order).select("tconst", "average_rating", "num_votes")
 
 
+def rating_drift(bronze_ratings: DataFrame) -> DataFrame:
+    """Titles whose rating or vote count changed since their previous ratings drop.
+
+    A drop is one ingest time; repeated lines of a title within a drop collapse
+    to one with the same tiebreak as the newest-rating choice. The window runs
+    per title over its drops, one row per drop.
+    """
+    rows = bronze_ratings.filter(F.col("tconst").isNotNull())
+    per_drop = latest_per_key(rows, ["tconst", "ingested_at"], tie_break(["average_rating", "num_votes"]))
+    w = Window.partitionBy("tconst").orderBy("ingested_at")
+    lagged = (per_drop
+              .withColumn("previous_landed_at", F.lag("ingested_at").over(w))
+              .withColumn("previous_rating", F.lag("average_rating").over(w))
+              .withColumn("previous_votes", F.lag("num_votes").over(w)))
+    changed = lagged.filter(F.col("previous_landed_at").isNotNull() & (
+        ~F.col("average_rating").eqNullSafe(F.col("previous_rating"))
+        | ~F.col("num_votes").eqNullSafe(F.col("previous_votes"))))
+    return changed.select(
+        F.col("ingested_at").alias("landed_at"), "tconst", "previous_landed_at",
+        "previous_rating", "average_rating", "previous_votes", "num_votes",
+        (F.col("average_rating") - F.col("previous_rating")).alias("rating_change"),
+        (F.col("num_votes") - F.col("previous_votes")).alias("vote_change"))
+
+
 def genre_names(details: DataFrame) -> DataFrame:
     return details.select("snapshot_date", "tmdb_id", J.tag_names(F.col("genres")).alias("genre_names"))
 
@@ -186,6 +210,10 @@ def build_latest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest_ratings(bronze.ratings_rows(spark, data_dir))
 
 
+def build_rating_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return rating_drift(bronze.ratings_rows(spark, data_dir))
+
+
 def build_genre_names(spark: SparkSession, data_dir: str) -> DataFrame:
     return genre_names(details_from_landed(spark, data_dir))
 

@@ -68,3 +68,15 @@ def test_movie_and_show_sharing_an_id_collapse(spark):
     assert [(r.media_type, r.title) for r in rows] == [("movie", "M")]
     collisions = silver.media_type_collisions(bt).collect()
     assert [(r.tmdb_id, r.row_count, r.titles) for r in collisions] == [(7, 2, "M|S")]
+
+
+def test_rating_drift_compares_each_drop_with_the_previous_one(spark):
+    d1, d2, d3 = T0, T0 + dt.timedelta(days=15), T0 + dt.timedelta(days=20)
+    br = spark.createDataFrame(
+        [(d1, "imdb_ratings", "tt1", 7.0, 100), (d2, "imdb_ratings", "tt1", 7.0, 100),
+         (d3, "imdb_ratings", "tt1", 7.5, 120), (d1, "imdb_ratings", "tt2", None, 5),
+         (d2, "imdb_ratings", "tt2", 6.0, 5), (d2, "imdb_ratings", "tt2", 6.0, 5),
+         (d1, "imdb_ratings", "tt3", 5.0, 1)], schemas.BRONZE_RATINGS)
+    got = sorted((r.tconst, r.landed_at, r.previous_landed_at, r.rating_change, r.vote_change)
+                 for r in silver.rating_drift(br).collect())
+    assert got == [("tt1", d3, d2, 0.5, 20), ("tt2", d2, d1, None, 0)]
