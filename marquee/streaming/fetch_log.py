@@ -63,13 +63,19 @@ def write_version(rows: DataFrame, log_path: str, versions_path: str, fetch_ids:
     """Write the re-derived rows of the touched fetches as version ``batch_id``.
 
     ``versions`` records every (fetch_id, version) written, including fetches
-    that now derive no rows, so their earlier rows stop counting.
+    that now derive no rows, so their earlier rows stop counting, together with
+    the ingest dates the version's rows fall on (a handful per fetch).
     """
     tagged = (rows.withColumn(VERSION, F.lit(batch_id).cast("long"))
                   .withColumn(INGEST_DATE, F.to_date(F.col(date_of)))
                   .withColumn(BATCH, F.lit(batch_id)))
     _overwrite_batch(tagged, log_path, [BATCH, INGEST_DATE])
-    marks = fetch_ids.select("fetch_id", F.lit(batch_id).cast("long").alias(VERSION), F.lit(batch_id).alias(BATCH))
+    spans = (rows.select("fetch_id", F.to_date(F.col(date_of)).alias("_d")).distinct()
+                 .groupBy("fetch_id").agg(F.array_sort(F.collect_list("_d")).alias("dates")))
+    marks = (fetch_ids.join(spans, "fetch_id", "left")
+             .select("fetch_id", F.lit(batch_id).cast("long").alias(VERSION),
+                     F.coalesce(F.col("dates"), F.array().cast("array<date>")).alias("dates"),
+                     F.lit(batch_id).alias(BATCH)))
     _overwrite_batch(marks, versions_path, [BATCH])
 
 
@@ -87,14 +93,17 @@ def current_rows(spark: SparkSession, log_path: str, versions_path: str, columns
     return log.join(latest, ["fetch_id", VERSION], "left_semi").select(*columns)
 
 
-def prior_dates(spark: SparkSession, log_path: str, versions_path: str, fetch_ids: DataFrame) -> list:
-    """Ingest dates holding the current rows of the given fetches, before this batch writes."""
-    if not path_exists(spark, log_path) or not path_exists(spark, versions_path):
+def prior_dates(spark: SparkSession, versions_path: str, fetch_ids: DataFrame) -> list:
+    """Ingest dates holding the current rows of the given fetches, before this batch writes.
+
+    Read from the version marks alone; the log itself is not scanned.
+    """
+    if not path_exists(spark, versions_path):
         return []
-    latest = (spark.read.parquet(versions_path).join(fetch_ids, "fetch_id", "left_semi")
-              .groupBy("fetch_id").agg(F.max(VERSION).alias(VERSION)))
-    log = spark.read.parquet(log_path).join(latest, ["fetch_id", VERSION], "left_semi")
-    return [r[0] for r in log.select(INGEST_DATE).distinct().collect()]
+    marks = spark.read.parquet(versions_path).join(fetch_ids, "fetch_id", "left_semi")
+    latest = marks.groupBy("fetch_id").agg(F.max_by("dates", VERSION).alias("dates"))
+    days = latest.select(F.explode("dates").alias("d")).distinct()
+    return [r[0] for r in days.collect()]
 
 
 def run_stream(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,

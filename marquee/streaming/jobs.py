@@ -62,7 +62,7 @@ class TrendingStream:
         if not buckets:
             return
         log.store_landings(batch, self.pages, batch_id)
-        before = log.prior_dates(spark, self.log, self.versions, ids) if self.with_tracker else []
+        before = log.prior_dates(spark, self.versions, ids) if self.with_tracker else []
         pages = log.read_landings(spark, self.pages, schemas.TRENDING_PAGES, ids, buckets)
         rows = bronze.bronze_trending(feed.flatten_pages(pages, parse_records=True), carry=("fetch_id",))
         log.write_version(rows, self.log, self.versions, ids, batch_id, "ingested_at")
