@@ -11,8 +11,11 @@ from pyspark.sql import functions as F
 
 from marquee.plans import bronze, gold
 
-# HyperLogLog++ relative standard deviation: 3% error is six deviations.
-DISTINCT_RSD = 0.005
+# HyperLogLog++ accuracy. 0.01 gives 2^14 registers, a standard error of about
+# 0.86%, so a 3% bound is about 3.5 standard errors; small daily counts fall in
+# the sketch's linear-counting range, which is nearly exact. Finer settings
+# grow every per-day buffer fourfold per halving.
+DISTINCT_RSD = 0.01
 # Percentile sketch accuracy: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
