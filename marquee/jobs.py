@@ -39,7 +39,7 @@ JOBS = {
     "network_scorecard": gold.build_network_scorecard,
     "content_velocity": gold.build_content_velocity,
     "catalog_engagement": gold.build_catalog_engagement,
-    "gold_summary": history.build_gold_summary,
+    "gold_summary": gold.build_gold_summary,
     "trend_direction_counts": gold.build_trend_direction_counts,
     "daily_popularity_rank": gold.build_daily_popularity_rank,
     "trending_streaks": gold.build_trending_streaks,

@@ -7,7 +7,7 @@ by the key, whose group holds at most one row per date.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, Window
 from pyspark.sql import functions as F
 
 
@@ -17,7 +17,3 @@ def previous_day_value(key: str, value: str, date_col: str = "snapshot_date") ->
          .rangeBetween(-1, -1))
     return F.max(F.col(value)).over(w)
 
-
-def with_previous_day(df: DataFrame, key: str, value: str, out: str,
-                      date_col: str = "snapshot_date") -> DataFrame:
-    return df.withColumn(out, previous_day_value(key, value, date_col))

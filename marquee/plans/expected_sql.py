@@ -488,6 +488,17 @@ kt AS (
 SELECT table_name, key_text, row_count FROM kt WHERE row_count > 1 OR has_null""", details=True)
 
 
+# The streams end equal to the batch tables over the whole input.
+TRENDING_STREAM_BRONZE_SQL = BRONZE_TRENDING_SQL
+DETAILS_STREAM_BRONZE_SQL = BRONZE_DETAILS_SQL
+TRENDING_STREAM_TRACKER_SQL = TRENDING_TRACKER_SQL
+INGEST_DAY_COUNTS_STREAM_SQL = _with("""
+SELECT CAST(ingested_at AS DATE) AS ingest_date, count(*) AS landings,
+       count(*) FILTER (WHERE page >= 1 AND page <= 2147483647 AND results IS NOT NULL) AS valid_landings,
+       count(DISTINCT fetch_id) AS fetches
+FROM typed GROUP BY ALL""")
+
+
 def by_query() -> dict[str, str]:
     """Statements keyed by the query they state."""
     out = {}

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import schemas
+from marquee import schemas, storage
 from marquee.functions import labels
 from marquee.operators.previous_day import previous_day_value
 from marquee.operators.ranking import rank_within_groups
@@ -18,7 +18,7 @@ from marquee.operators.runs import consecutive_day_runs
 from marquee.operators.scaling import min_max_scale_within
 from marquee.operators.tags import explode_tags
 from marquee.plans import silver as silver_plans
-from marquee.workspace import materialize
+from marquee.workspace import materialize, new_run_dir
 
 # Groups smaller than this are left out of the genre and network metrics.
 MIN_TITLES = 3
@@ -217,3 +217,17 @@ def build_trending_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_title_trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return title_trend_summary(trending_silver(spark, data_dir))
+
+
+def build_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the five metrics, then count each one's rows per snapshot day."""
+    silver = silver_materialized(spark, data_dir)
+    root = new_run_dir(spark, "gold")
+    dates = [r[0] for r in silver.select("snapshot_date").distinct().collect()]
+    stored = {}
+    for name, df in metrics(silver).items():
+        path = f"{root}/{name}"
+        storage.replace_dates(spark, df, path, schemas.METRIC_SCHEMAS[name], dates,
+                              table_name=name, keys=schemas.KEYS[name])
+        stored[name] = storage.read_dated(spark, path, schemas.METRIC_SCHEMAS[name])
+    return gold_summary(silver, stored)

@@ -121,17 +121,3 @@ def build_stale_gold_dates(spark: SparkSession, data_dir: str, rebuilt=DEFAULT_R
 def build_missing_snapshot_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return missing_snapshot_dates(gold.trending_silver(spark, data_dir),
                                   tables.snapshot_archive(spark, data_dir))
-
-
-def build_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and store the five metrics, then count each one's rows per snapshot day."""
-    silver = gold.silver_materialized(spark, data_dir)
-    root = new_run_dir(spark, "gold")
-    dates = [r[0] for r in dates_of(silver).collect()]
-    stored = {}
-    for name, df in gold.metrics(silver).items():
-        path = f"{root}/{name}"
-        storage.replace_dates(spark, df, path, schemas.METRIC_SCHEMAS[name], dates,
-                              table_name=name, keys=schemas.KEYS[name])
-        stored[name] = storage.read_dated(spark, path, schemas.METRIC_SCHEMAS[name])
-    return gold.gold_summary(silver, stored)

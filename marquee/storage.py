@@ -37,12 +37,6 @@ def append_partitioned(df: DataFrame, path: str, date_col: str, source_col: str)
        .write.mode("append").partitionBy(date_col).parquet(path))
 
 
-def read_appended(spark: SparkSession, path: str, schema, date_col: str) -> DataFrame:
-    """Read an appended table back in its own column order (the partition column dropped)."""
-    from marquee.schemas import select_schema
-    return select_schema(spark.read.parquet(path).drop(date_col), schema)
-
-
 def key_violations(df: DataFrame, table_name: str, keys: Sequence[str],
                    nullable: Sequence[str] = ()) -> DataFrame:
     """Key values that occur more than once or have a null part, with their row counts.

@@ -24,6 +24,14 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+def folder_or_skip(data_root: str, folder: str) -> str:
+    """The data folder, skipping the test when this data set is not present."""
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} data under TEST_DATA_DIR")
+    return path
+
+
 @pytest.fixture(scope="session")
 def sf001(data_root):
     return os.path.join(data_root, "sf0.01")

@@ -4,12 +4,13 @@ import math
 
 import pytest
 
+from conftest import folder_or_skip
 from marquee.plans import approx, bronze, gold
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_distinct_titles_within_three_percent(spark, data_root, folder):
-    rows = bronze.trending_rows(spark, f"{data_root}/{folder}")
+    rows = bronze.trending_rows(spark, folder_or_skip(data_root, folder))
     exact = {}
     records = {}
     for r in rows.select("ingested_at", "tmdb_id").collect():
@@ -27,7 +28,7 @@ def test_distinct_titles_within_three_percent(spark, data_root, folder):
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_popularity_quantiles_within_rank_error(spark, data_root, folder):
-    silver = gold.trending_silver(spark, f"{data_root}/{folder}")
+    silver = gold.trending_silver(spark, folder_or_skip(data_root, folder))
     values = {}
     for r in silver.select("snapshot_date", "popularity").collect():
         if r.popularity is not None:

@@ -5,6 +5,7 @@ import gzip
 import tempfile
 
 from compare import normalised_rows
+from conftest import folder_or_skip
 from marquee import schemas
 from marquee.sources import bulk
 
@@ -32,7 +33,7 @@ def test_basics_file_round_trip_keeps_quotes_blanks_and_nulls(spark):
 
 def test_ratings_file_round_trip_matches_the_table_scan(spark, data_root):
     folder = tempfile.mkdtemp(prefix="marquee-tsv-")
-    table = spark.read.parquet(f"{data_root}/odd/title_ratings.parquet")
+    table = spark.read.parquet(f"{folder_or_skip(data_root, 'odd')}/title_ratings.parquet")
     first = table.agg({"landed_at": "min"}).first()[0]
     drop = table.filter(table.landed_at == first).select("tconst", "averageRating", "numVotes").collect()
     write_tsv(f"{folder}/title.ratings.tsv.gz", ["tconst", "averageRating", "numVotes"],
