@@ -41,3 +41,11 @@ def test_daily_rank_has_no_single_partition_window(plans):
 def test_stored_day_read_prunes_partitions(spark, data_root):
     plan = plan_of(JOBS["snapshot_slice"](spark, f"{data_root}/sf0.001"))
     assert "PartitionFilters: [isnotnull(snapshot_date" in plan
+
+
+def test_no_cross_joins_and_single_partition_only_for_bounded_totals(plans):
+    # refresh_status ends in one global row: the max date and the distinct date count.
+    for name, plan in plans.items():
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, name
+        if name != "refresh_status":
+            assert "SinglePartition" not in plan, name
