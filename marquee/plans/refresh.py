@@ -2,7 +2,8 @@
 
 One run covers the snapshot dates START to END, inclusive:
 
-1. Append the four bronze tables, each partitioned by ingest date.
+1. Append the four bronze tables, each partitioned by ingest date, and set
+   unusable landed payloads aside in the quarantine table.
 2. Build silver for START - 1 to END from bronze (partition-pruned for the
    feeds; ratings are the newest ever), so START still sees its previous day.
 3. Check keys, then replace the silver dates START to END.
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas, storage, tables
-from marquee.plans import bronze, gold, history
+from marquee.plans import audits, bronze, gold, history
 from marquee.plans import silver as silver_plans
 from marquee.workspace import materialize, new_run_dir
 
@@ -47,6 +48,8 @@ def land_bronze(spark: SparkSession, data_dir: str, warehouse: str, run_at=bronz
     }
     for name, df in rows.items():
         storage.append_partitioned(df, f"{warehouse}/{name}", INGEST_DATE, "ingested_at")
+    audits.append_quarantine(tables.trending_pages(spark, data_dir), tables.detail_responses(spark, data_dir),
+                             f"{warehouse}/landed_payload_quarantine")
 
 
 def read_bronze(spark: SparkSession, warehouse: str, name: str, first=None, last=None) -> DataFrame:
