@@ -7,13 +7,15 @@ feed, vertical tab, form feed, carriage return). The SQL pattern and
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -49,3 +51,20 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 <<
         starts = np.flatnonzero(np.diff(block, prepend=-1))
         for start, stop in zip(starts, np.append(starts[1:], len(block))):
             yield batch.slice(start, stop - start)
+
+
+def add_columns(docs: DataFrame, fields: str, describe: Callable[[pa.RecordBatch], list]) -> DataFrame:
+    """Every row of ``docs`` with further columns that ``describe`` derives from batches having ``text``.
+
+    ``fields`` is their DDL schema. Input columns of the same names are replaced.
+    """
+    added = StructType.fromDDL(fields)
+    kept = docs.select(*(c for c in docs.columns if c not in added.names))
+    types = to_arrow_schema(added).types
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            new = [pa.array(values, kind) for values, kind in zip(describe(batch), types)]
+            yield pa.RecordBatch.from_arrays([*batch.columns, *new], names=[*batch.schema.names, *added.names])
+
+    return kept.mapInArrow(run, StructType(kept.schema.fields + added.fields))
