@@ -7,9 +7,10 @@ with a partner before the two sets are compared.
 
 Shingles that occur in one document only link nothing, so nearly all documents
 leave after the corpus has been asked for shingle counts. For large groups of
-near copies, documents are first compared with a few pivots of each shingle;
-only pairs that still are in different components come next, thinned out by
-parity sketches, whose differing bits never exceed the differing shingles.
+near copies, documents are first compared with one pivot of each shingle, then
+with the closest document of another component, and at last with all that still
+are in other components. Parity sketches, whose differing bits never exceed the
+differing shingles, thin these pairs out.
 Every pair of similar sets is either compared or already connected.
 """
 
@@ -29,7 +30,6 @@ WORDS = 5
 PERCENT = 80
 MOST_MATCHES = 8
 SKETCH_BITS = 2048
-PIVOT_ROUNDS = 2
 CHUNK_ROWS = 2048
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -149,33 +149,36 @@ def sketches(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(-1, SKETCH_BITS // 64)
 
 
-def pivot_pairs(entries: DataFrame, turn: int) -> DataFrame:
+def pivot_pairs(entries: DataFrame, profiles: DataFrame) -> DataFrame:
     """Possible links between each document and one pivot, by hash, of each of its prefix shingles."""
-    pivots = (entries.groupBy("token").agg(F.min(F.struct(F.xxhash64("id", F.lit(turn)).alias("draw"), "id", "size", "sketch", "label")).alias("p"))
-              .select("token", F.col("p.id").alias("b"), F.col("p.size").alias("size_b"), F.col("p.sketch").alias("sketch_b"), F.col("p.label").alias("label_b")))
+    pivots = entries.groupBy("token").agg(F.min(F.struct(F.xxhash64("id").alias("draw"), "id")).alias("pivot"))
+    met = entries.join(pivots, "token").select("id", F.col("pivot.id").alias("pivot")).filter("id <> pivot")
+    pairs = met.select(F.least("id", "pivot").alias("a"), F.greatest("id", "pivot").alias("b")).distinct()
+    for side in "ab":
+        pairs = pairs.join(profiles.select(F.col("id").alias(side), F.col("size").alias(f"size_{side}"), F.col("sketch").alias(f"sketch_{side}")), side)
 
     def thin(batches):
         for batch in batches:
-            size_a, size_b = (batch.column(c).to_numpy() for c in ("size", "size_b"))
-            keep = possible(size_a, sketches(batch.column("sketch")), size_b, sketches(batch.column("sketch_b")))
-            yield batch.select(["id", "b"]).filter(pa.array(keep)).rename_columns(["a", "b"])
+            sides = [x for side in "ab" for x in (batch.column(f"size_{side}").to_numpy(), sketches(batch.column(f"sketch_{side}")))]
+            yield batch.select(["a", "b"]).filter(pa.array(possible(*sides)))
 
-    met = entries.join(pivots, "token").filter("label <> label_b").select("id", "b", "size", "size_b", "sketch", "sketch_b")
-    return met.mapInArrow(thin, "a binary, b binary").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.select("a", "b", "size_a", "size_b", "sketch_a", "sketch_b").mapInArrow(thin, "a binary, b binary")
 
 
-def remaining_pairs(entries: DataFrame) -> DataFrame:
-    """Possible links across components that share as many prefix shingles as both documents ask for.
+def pairs_across(entries: DataFrame, profiles: DataFrame, nearest: bool) -> DataFrame:
+    """Possible links between components: all that share as many prefix shingles as both documents ask for.
 
-    The entries of a very common shingle are dealt into chunks, and each pair of
-    chunks is a group of its own.
+    With ``nearest``, each document names just its closest partner for each of
+    its shingles, which connects most of what is left. The entries of a very
+    common shingle are dealt into chunks, and each pair of chunks is a group of its own.
     """
     buckets = (entries.groupBy("token").agg(F.count("*").alias("rows"), F.min("label").alias("x"), F.max("label").alias("y"))
                .filter("x <> y").select("token", F.ceil(F.col("rows") / CHUNK_ROWS).cast("int").alias("chunks")))
     own = F.pmod(F.xxhash64("id"), F.col("chunks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("chunks") - 1))
     dealt = (entries.join(buckets, "token").withColumn("own", own).withColumn("other", other)
-             .withColumn("low", F.least("own", "other")).withColumn("high", F.greatest("own", "other")))
+             .select("id", "token", "label", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+             .join(profiles.select("id", "size", "matches", "sketch"), "id"))
 
     def compare(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
@@ -185,15 +188,16 @@ def remaining_pairs(entries: DataFrame) -> DataFrame:
         found = []
         for i in range(len(ids) - 1):
             rest = slice(i + 1, None)
-            keep = (labels[rest] != labels[i]) & (within or own[rest] != own[i])
-            at = np.flatnonzero(keep) + i + 1
+            at = np.flatnonzero((labels[rest] != labels[i]) & (within or own[rest] != own[i])) + i + 1
             at = at[possible(size[i], bits[i], size[at], bits[at])]
+            if nearest and len(at):
+                at = at[[np.bitwise_count(bits[i] ^ bits[at]).sum(1).argmin()]]
             found += [(ids[i], ids[j], min(matches[i], matches[j])) for j in at]
         a, b, least = zip(*found) if found else ((), (), ())
         return pa.table({"a": pa.array(a, pa.binary()), "b": pa.array(b, pa.binary()), "least": pa.array(least, pa.int32())})
 
     pairs = dealt.groupBy("token", "low", "high").applyInArrow(compare, "a binary, b binary, least int")
-    return pairs.groupBy("a", "b", "least").count().filter("count >= least").select("a", "b")
+    return pairs.groupBy("a", "b", "least").count().filter(F.lit(nearest) | (F.col("count") >= F.col("least"))).select("a", "b")
 
 
 def similar(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -215,16 +219,11 @@ def similar(pairs: DataFrame, profiles: DataFrame) -> DataFrame:
 def link_texts(profiles: DataFrame) -> DataFrame:
     """Edges (a, b) from each text to the first one of its component, for components of two and more."""
     profiles = profiles.filter("tokens is not null")
-    entries = materialize(profiles.select("id", "size", "matches", "sketch", F.explode("tokens").alias("token")))
-    links = None
-    for turn in range(PIVOT_ROUNDS + 1):
-        if links is None:
-            labelled = entries.withColumn("label", F.col("id"))
-        else:
-            labelled = entries.join(links.withColumnRenamed("a", "id"), "id", "left").withColumn("label", F.coalesce("b", "id")).drop("b")
-        pairs = pivot_pairs(labelled, turn) if turn < PIVOT_ROUNDS else remaining_pairs(labelled)
-        found = similar(pairs, profiles)
-        links = stars(found if links is None else links.union(found))
+    entries = materialize(profiles.select("id", F.explode("tokens").alias("token")))
+    links = stars(similar(pivot_pairs(entries, profiles), profiles))
+    for nearest in (True, False):
+        labelled = entries.join(links.withColumnRenamed("a", "id"), "id", "left").select("id", "token", F.coalesce("b", "id").alias("label"))
+        links = stars(links.union(similar(pairs_across(labelled, profiles, nearest), profiles)))
     return links
 
 
