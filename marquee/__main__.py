@@ -45,8 +45,8 @@ def main(argv=None) -> None:
             df.show(args.show, truncate=False)
     else:
         from marquee.plans.refresh import daily_refresh
-        daily_refresh(spark, args.data, args.warehouse, args.start, args.end).orderBy(
-            "snapshot_date", "table_name").show(1000, truncate=False)
+        counts = daily_refresh(spark, args.data, args.warehouse, args.start, args.end).orderBy("snapshot_date", "table_name")
+        counts.show(counts.count(), truncate=False)
 
 
 if __name__ == "__main__":

@@ -46,11 +46,13 @@ def first_or_fallback(first: Column, second: Column) -> Column:
 
 
 def as_long(text: Column) -> Column:
-    return text.try_cast("bigint")
+    """A whole number however it is written (150, 150.0, 1.5e2); null for others."""
+    number = text.try_cast("decimal(38,6)")
+    return F.coalesce(text.try_cast("bigint"), F.when(number == F.floor(number), number.try_cast("bigint")))
 
 
 def as_int(text: Column) -> Column:
-    return text.try_cast("int")
+    return as_long(text).try_cast("int")
 
 
 def as_double(text: Column) -> Column:
@@ -75,3 +77,15 @@ def tag_names(tags_json: Column) -> Column:
     has_non_object = F.exists(tags, lambda t: t.isNull())
     return F.when(tags.isNull() | has_non_object, F.lit("")).otherwise(
         F.array_join(names, "|"))
+
+
+# Numeric record fields whose non-finite values the JSON text must keep as numbers.
+_NUMERIC_RECORD_FIELDS = ("popularity", "vote_average", "vote_count")
+
+
+def keep_non_finite_numbers(record: F.Column) -> F.Column:
+    """Undo the quoting of NaN / Infinity that re-serialising a record adds to its numbers."""
+    out = record
+    for field in _NUMERIC_RECORD_FIELDS:
+        out = F.regexp_replace(out, f'"{field}":"(NaN|-?Infinity)"', f'"{field}":$1')
+    return out

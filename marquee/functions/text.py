@@ -30,7 +30,7 @@ def plain_long(c: Column) -> Column:
 def leading_year(date_text: Column) -> Column:
     """Integer of the first four characters when all are ASCII digits, else null."""
     head = F.substring(date_text, 1, 4)
-    return F.when(head.rlike(r"^[0-9]+$"), head.cast("int"))
+    return F.when(head.rlike(r"^[0-9]+\z"), head.cast("int"))
 
 
 def key_text(*parts: Column) -> Column:

@@ -27,17 +27,6 @@ RATINGS_SOURCE = "imdb_ratings"
 # Run time stamped on the catalogue when the caller gives none.
 DEFAULT_RUN_AT = dt.datetime(2026, 10, 1, 6, 0, 0)
 
-# Numeric record fields whose non-finite values the JSON text must keep as numbers.
-_NUMERIC_RECORD_FIELDS = ("popularity", "vote_average", "vote_count")
-
-
-def keep_non_finite_numbers(record: F.Column) -> F.Column:
-    """Undo the quoting of NaN / Infinity that re-serialising a record adds to its numbers."""
-    out = record
-    for field in _NUMERIC_RECORD_FIELDS:
-        out = F.regexp_replace(out, f'"{field}":"(NaN|-?Infinity)"', f'"{field}":$1')
-    return out
-
 
 def bronze_trending(flat: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """One bronze row per flattened feed record; ``carry`` columns are kept in front."""
@@ -59,7 +48,7 @@ def bronze_trending(flat: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         J.as_long(F.col("_rec.vote_count")).alias("vote_count"),
         J.first_or_fallback(F.col("_rec.release_date"), F.col("_rec.first_air_date")).alias("release_date"),
         J.json_text_or_empty_array(F.col("_rec.genre_ids")).alias("genre_ids"),
-        keep_non_finite_numbers(F.col("record")).alias("raw_json"),
+        J.keep_non_finite_numbers(F.col("record")).alias("raw_json"),
     )
 
 

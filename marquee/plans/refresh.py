@@ -53,7 +53,7 @@ def land_bronze(spark: SparkSession, data_dir: str, warehouse: str, run_at=bronz
 
 
 def read_bronze(spark: SparkSession, warehouse: str, name: str, first=None, last=None) -> DataFrame:
-    df = spark.read.parquet(f"{warehouse}/{name}")
+    df = tables.read_written(spark, f"{warehouse}/{name}", BRONZE_TABLES[name], f"{INGEST_DATE} date")
     if first is not None:
         df = df.filter(F.col(INGEST_DATE) >= F.lit(first).cast("date"))
     if last is not None:

@@ -236,7 +236,7 @@ def build_silver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_namesake_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return namesake_titles(silver_from_landed(spark, data_dir))
+    return namesake_titles(trending_from_landed(spark, data_dir).filter(F.col("title").isNotNull()))
 
 
 def build_media_type_collisions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,8 @@ def flatten_pages(pages: DataFrame, max_pages: int = MAX_PAGES, parse_records: b
 
 
 def trending_pages_flatten(pages: DataFrame) -> DataFrame:
-    return schemas.select_schema(flatten_pages(pages), schemas.FLATTENED_PAGES)
+    flat = flatten_pages(pages).withColumn("record", J.keep_non_finite_numbers(F.col("record")))
+    return schemas.select_schema(flat, schemas.FLATTENED_PAGES)
 
 
 def invalid_pages(pages: DataFrame) -> DataFrame:

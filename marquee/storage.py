@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from marquee.functions.text import key_text
 from marquee.tables import path_exists
+from marquee.workspace import materialize, new_run_dir
 
 
 class KeyViolation(RuntimeError):
@@ -34,7 +35,7 @@ class KeyViolation(RuntimeError):
 def append_partitioned(df: DataFrame, path: str, date_col: str, source_col: str) -> None:
     """Append df under ``path``, partitioned by ``date_col`` = to_date(source_col)."""
     (df.withColumn(date_col, F.to_date(F.col(source_col)))
-       .write.mode("append").partitionBy(date_col).parquet(path))
+       .hint("rebalance", F.col(date_col)).write.mode("append").partitionBy(date_col).parquet(path))
 
 
 def key_violations(df: DataFrame, table_name: str, keys: Sequence[str],
@@ -59,10 +60,12 @@ def check_keys(df: DataFrame, table_name: str, keys: Sequence[str]) -> None:
     """Fail before a write when the table would break its primary key."""
     from marquee.schemas import NULLABLE_KEY_PARTS
     nullable = NULLABLE_KEY_PARTS.get(table_name, ())
-    bad = key_violations(df, table_name, keys, nullable).limit(5).collect()
-    if bad:
-        shown = ", ".join(f"{r.key_text} x{r.row_count}" for r in bad)
-        raise KeyViolation(f"{table_name}: duplicate or null keys ({shown})")
+    path = new_run_dir(df.sparkSession, "key_violations")
+    bad = key_violations(df, table_name, keys, nullable)
+    bad.write.parquet(path)
+    number = df.sparkSession.read.schema(bad.schema).parquet(path).count()
+    if number:
+        raise KeyViolation(f"{table_name}: {number} duplicate or null keys, all listed in {path}")
 
 
 @contextlib.contextmanager
@@ -119,19 +122,19 @@ def replace_dates(spark: SparkSession, df: DataFrame, path: str, schema, dates:
     if not dates:
         return
     from marquee.schemas import NULLABLE_KEY_PARTS, select_schema
-    new = select_schema(df, schema).filter(F.col(date_col).isin(dates))
+    new = materialize(select_schema(df, schema).filter(F.col(date_col).isin(dates)))
     summary = _date_summary(new, date_col, keys, NULLABLE_KEY_PARTS.get(table_name, ()))
     if any(n > 1 or has_null for _, n, has_null in summary):
         check_keys(new, table_name or path, keys)
     written = {d for d, _, _ in summary}
     if not path_exists(spark, path):
         # First write creates the layout; empty dates simply have no folder.
-        new.write.mode("append").partitionBy(date_col).parquet(path)
+        new.hint("rebalance", F.col(date_col)).write.mode("append").partitionBy(date_col).parquet(path)
         return
     table = _as_table(spark, path, schema, date_col)
     try:
         if written:
-            ordered = new.select([c for c in new.columns if c != date_col] + [date_col])
+            ordered = new.select([c for c in new.columns if c != date_col] + [date_col]).hint("rebalance", F.col(date_col))
             with overwrite_mode(spark, "dynamic"):
                 ordered.write.insertInto(table, overwrite=True)
         cols = ", ".join(f"`{f.name}`" for f in schema.fields if f.name != date_col)
@@ -139,7 +142,7 @@ def replace_dates(spark: SparkSession, df: DataFrame, path: str, schema, dates:
         spark.createDataFrame([], schema).createOrReplaceTempView(nothing)
         with overwrite_mode(spark, "static"):
             for d in dates:
-                if d not in written:
+                if d not in written and path_exists(spark, f"{path}/{date_col}={d}"):
                     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{date_col}` = DATE'{d}') "
                               f"SELECT {cols} FROM {nothing}")
         spark.catalog.dropTempView(nothing)
@@ -153,11 +156,11 @@ def overwrite_present_dates(spark: SparkSession, df: DataFrame, path: str, schem
     from marquee.schemas import select_schema
     new = select_schema(df, schema)
     if not path_exists(spark, path):
-        new.write.mode("append").partitionBy(date_col).parquet(path)
+        new.hint("rebalance", F.col(date_col)).write.mode("append").partitionBy(date_col).parquet(path)
         return
     table = _as_table(spark, path, schema, date_col)
     try:
-        ordered = new.select([c for c in new.columns if c != date_col] + [date_col])
+        ordered = new.select([c for c in new.columns if c != date_col] + [date_col]).hint("rebalance", F.col(date_col))
         with overwrite_mode(spark, "dynamic"):
             ordered.write.insertInto(table, overwrite=True)
     finally:
@@ -167,7 +170,7 @@ def overwrite_present_dates(spark: SparkSession, df: DataFrame, path: str, schem
 def write_dated(df: DataFrame, path: str, schema, date_col: str = "snapshot_date") -> None:
     """Create a new date-partitioned table at path."""
     from marquee.schemas import select_schema
-    select_schema(df, schema).write.mode("errorifexists").partitionBy(date_col).parquet(path)
+    select_schema(df, schema).hint("rebalance", F.col(date_col)).write.mode("errorifexists").partitionBy(date_col).parquet(path)
 
 
 def read_dated(spark: SparkSession, path: str, schema, date_col: str = "snapshot_date") -> DataFrame:

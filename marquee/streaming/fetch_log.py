@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.storage import overwrite_mode
-from marquee.tables import path_exists
+from marquee.tables import path_exists, read_written
 
 BUCKETS = 64
 BUCKET = "fetch_bucket"
@@ -46,7 +46,7 @@ def read_landings(spark: SparkSession, path: str, schema, fetch_ids: DataFrame,
     """Stored landings of the given fetches; only their buckets are read."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
-    stored = spark.read.parquet(path).filter(F.col(BUCKET).isin(buckets))
+    stored = read_written(spark, path, schema, f"{BUCKET} int, {BATCH} long").filter(F.col(BUCKET).isin(buckets))
     wanted = stored.join(fetch_ids, "fetch_id", "left_semi")
     return wanted.select(*[f.name for f in schema.fields])
 
@@ -79,18 +79,22 @@ def write_version(rows: DataFrame, log_path: str, versions_path: str, fetch_ids:
     _overwrite_batch(marks, versions_path, [BATCH])
 
 
-def current_rows(spark: SparkSession, log_path: str, versions_path: str, columns: list[str],
+def read_versions(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(f"fetch_id string, {VERSION} long, dates array<date>, {BATCH} long").parquet(path)
+
+
+def current_rows(spark: SparkSession, log_path: str, versions_path: str, schema,
                  dates: list | None = None) -> DataFrame | None:
     """The latest version of every fetch, optionally only rows of some ingest dates."""
     if not path_exists(spark, versions_path):
         return None
-    latest = spark.read.parquet(versions_path).groupBy("fetch_id").agg(F.max(VERSION).alias(VERSION))
+    latest = read_versions(spark, versions_path).groupBy("fetch_id").agg(F.max(VERSION).alias(VERSION))
     if not path_exists(spark, log_path):
         return None
-    log = spark.read.parquet(log_path)
+    log = read_written(spark, log_path, schema, f"fetch_id string, {VERSION} long, {BATCH} long, {INGEST_DATE} date")
     if dates is not None:
         log = log.filter(F.col(INGEST_DATE).isin(dates))
-    return log.join(latest, ["fetch_id", VERSION], "left_semi").select(*columns)
+    return log.join(latest, ["fetch_id", VERSION], "left_semi").select(*[f.name for f in schema.fields])
 
 
 def prior_dates(spark: SparkSession, versions_path: str, fetch_ids: DataFrame) -> list:
@@ -100,7 +104,7 @@ def prior_dates(spark: SparkSession, versions_path: str, fetch_ids: DataFrame) -
     """
     if not path_exists(spark, versions_path):
         return []
-    marks = spark.read.parquet(versions_path).join(fetch_ids, "fetch_id", "left_semi")
+    marks = read_versions(spark, versions_path).join(fetch_ids, "fetch_id", "left_semi")
     latest = marks.groupBy("fetch_id").agg(F.max_by("dates", VERSION).alias("dates"))
     days = latest.select(F.explode("dates").alias("d")).distinct()
     return [r[0] for r in days.collect()]

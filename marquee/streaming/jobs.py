@@ -19,8 +19,6 @@ from marquee.sources import details, feed
 from marquee.streaming import fetch_log as log
 from marquee.workspace import new_run_dir
 
-TRENDING_COLUMNS = [f.name for f in schemas.BRONZE_TRENDING.fields]
-DETAIL_COLUMNS = [f.name for f in schemas.BRONZE_DETAILS.fields]
 COUNT_COLUMNS = ["ingest_date", "landings", "valid_landings", "fetches"]
 
 
@@ -76,7 +74,7 @@ class TrendingStream:
             return
         days = sorted(changed | {d + dt.timedelta(days=1) for d in changed})
         needed = sorted(set(days) | {d - dt.timedelta(days=1) for d in days})
-        current = log.current_rows(self.spark, self.log, self.versions, TRENDING_COLUMNS, needed)
+        current = log.current_rows(self.spark, self.log, self.versions, schemas.BRONZE_TRENDING, needed)
         trending = silver_plans.latest_trending(current).filter(F.col("title").isNotNull())
         tracked = gold.trending_tracker(trending).filter(F.col("snapshot_date").isin(days))
         storage.replace_dates(self.spark, tracked, self.tracker_path, schemas.TRENDING_TRACKER, days)
@@ -86,7 +84,7 @@ class TrendingStream:
                               available_now)
 
     def bronze_rows(self) -> DataFrame:
-        rows = log.current_rows(self.spark, self.log, self.versions, TRENDING_COLUMNS)
+        rows = log.current_rows(self.spark, self.log, self.versions, schemas.BRONZE_TRENDING)
         return rows if rows is not None else tables.empty(self.spark, schemas.BRONZE_TRENDING)
 
     def tracker(self) -> DataFrame:
@@ -137,7 +135,7 @@ class DetailsStream:
                               available_now)
 
     def bronze_rows(self) -> DataFrame:
-        rows = log.current_rows(self.spark, self.log, self.versions, DETAIL_COLUMNS)
+        rows = log.current_rows(self.spark, self.log, self.versions, schemas.BRONZE_DETAILS)
         return rows if rows is not None else tables.empty(self.spark, schemas.BRONZE_DETAILS)
 
 

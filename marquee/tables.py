@@ -8,6 +8,7 @@ pushes filters into the files.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from marquee import schemas
 
@@ -20,18 +21,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, schema) -> DataFra
     return spread(spark.read.schema(schema).parquet(table_path(data_dir, name)))
 
 
+def read_written(spark: SparkSession, path: str, schema, further: str) -> DataFrame:
+    """Read a partitioned table that a job wrote; ``further`` declares its columns besides ``schema``.
+
+    A table written without rows has no data files, so its columns can't be told from those.
+    """
+    names = {f.name for f in schema.fields}
+    added = [f for f in StructType.fromDDL(further).fields if f.name not in names]
+    return spark.read.schema(StructType(schema.fields + added)).parquet(path)
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer partitions than there are cores.
+    """Deal a scan's rows out to ``spark.marquee.scanPartitions`` partitions, if the session sets that.
 
-    A file stored as one large row group is read by a single task, and every
-    JSON body in it would then be parsed by that task alone. A scan over many
-    files already has enough partitions and is left as it is, so on a cluster
-    this adds no shuffle.
+    Only for input files of one large row group, which a single task would read
+    and parse. Without the setting a scan is left as it is.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    partitions = df.sparkSession.conf.get("spark.marquee.scanPartitions", None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

@@ -5,31 +5,18 @@ fresh folder of the cluster's shared checkpoint folder (``spark.checkpoint.dir``
 and read back, which cuts their lineage: a lost executor never forces a
 recompute from the landed files. Unlike an RDD checkpoint of uncached rows,
 the plan runs once and the copy is columnar. A session without that setting
-gets a private folder only when it runs in local mode; a cluster must name a
-shared folder.
+uses a folder of its warehouse.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir()
-    if sc.master.startswith("local"):
-        sc.setCheckpointDir(tempfile.mkdtemp(prefix="marquee-checkpoints-"))
-        return sc.getCheckpointDir()
-    raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    return spark.conf.get("spark.checkpoint.dir", None) or f"{spark.conf.get('spark.sql.warehouse.dir')}/stages"
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:

@@ -7,9 +7,9 @@ from marquee.plans import gold, history
 
 
 def base(i, d, **kw):
-    row = {"snapshot_date": day(d), "media_type": "movie", "tmdb_id": i, "title": f"T{i}",
-           "release_year": 2020, "genres": "Action|Drama", "popularity": 50.0,
-           "imdb_rating": 7.5, "imdb_vote_count": 5000}
+    row = {"snapshot_date": day(d), "media_type": "tv", "tmdb_id": i, "title": f"Title {i}",
+           "release_year": 1987, "genres": "Western|Noir", "popularity": 8.0,
+           "imdb_rating": 5.0, "imdb_vote_count": 16}
     row.update(kw)
     return row
 
@@ -18,11 +18,11 @@ def tracker(spark, rows):
     return {(r.snapshot_date.day, r.tmdb_id): r for r in gold.trending_tracker(silver_df(spark, rows)).collect()}
 
 
-def test_rising_and_new(spark):
-    t = tracker(spark, [base(1, 1, popularity=40.0), base(1, 2, popularity=60.0), base(2, 2)])
-    assert (t[(2, 1)].trend_direction, t[(2, 1)].popularity_change) == ("rising", 20.0)
-    assert (t[(2, 2)].trend_direction, t[(2, 2)].popularity_change) == ("new", 0.0)
-    assert t[(1, 1)].trend_direction == "new"
+def test_labels_follow_each_title_over_three_days(spark):
+    t = tracker(spark, [base(7, d, popularity=p) for d, p in ((4, 8.0), (5, 2.0), (6, 2.0))] + [base(9, 6, popularity=0.5)])
+    assert [(t[(d, 7)].trend_direction, t[(d, 7)].popularity_change) for d in (4, 5, 6)] == [
+        ("new", 0.0), ("falling", -6.0), ("stable", 0.0)]
+    assert t[(6, 9)].trend_direction == "new"
 
 
 @pytest.mark.parametrize("today,label", [(105.0, "stable"), (95.0, "stable"), (106.0, "rising"),
@@ -38,12 +38,13 @@ def test_gap_of_days_is_new_and_yesterday_only_gives_no_row(spark):
     assert (3, 2) not in t and (2, 2) not in t
 
 
-def test_weighted_genre_rating(spark):
-    rows = [base(1, 1, imdb_rating=6.0, imdb_vote_count=1000), base(2, 1, imdb_rating=9.0, imdb_vote_count=9000),
-            base(3, 1, imdb_rating=8.0, imdb_vote_count=1000)]
+def test_votes_weigh_genre_ratings_and_unvoted_titles_count_for_nothing(spark):
+    # 2 * 3 + 10 * 1 = 16 rating points over 4 votes; the last title has a rating but no votes.
+    rows = [base(11, 3, imdb_rating=2.0, imdb_vote_count=3), base(12, 3, imdb_rating=10.0, imdb_vote_count=1),
+            base(13, 3, imdb_rating=9.0, imdb_vote_count=0, genres="Noir")]
     g = {r.genre: r for r in gold.genre_performance(silver_df(spark, rows)).collect()}
-    assert g["Action"].weighted_imdb_rating == pytest.approx(95000 / 11000)
-    assert g["Action"].title_count == 3
+    assert set(g) == {"Noir"}  # two titles are too few for the other genre
+    assert (g["Noir"].weighted_imdb_rating, g["Noir"].title_count) == (pytest.approx(4.0), 3)
 
 
 def test_weighted_rating_edges(spark):
@@ -64,14 +65,12 @@ def test_tags_trim_and_repeat(spark):
     assert g == {"A": 3}
 
 
-def test_network_scorecard_shows_only(spark):
-    rows = [base(1, 1, media_type="tv", networks="HBO", imdb_rating=8.5),
-            base(2, 1, media_type="tv", networks="HBO", imdb_rating=7.5),
-            base(3, 1, media_type="tv", networks="HBO", imdb_rating=9.0),
-            base(4, 1, media_type="movie", networks="HBO", imdb_rating=6.0)]
-    (row,) = gold.network_scorecard(silver_df(spark, rows)).collect()
-    assert (row.network, row.title_count) == ("HBO", 3)
-    assert row.avg_imdb_rating == pytest.approx(25.0 / 3)
+def test_networks_need_three_shows_and_unrated_ones_leave_the_mean_alone(spark):
+    rated = [(21, "Kanal|Été"), (22, "Kanal"), (23, "Kanal|Été")]
+    rows = [base(i, 2, networks=n, imdb_rating=r) for (i, n), r in zip(rated, (4.0, None, 7.0))]
+    rows.append(base(24, 2, networks="Été", media_type="movie"))
+    got = [(r.network, r.title_count, r.avg_imdb_rating) for r in gold.network_scorecard(silver_df(spark, rows)).collect()]
+    assert got == [("Kanal", 3, 5.5)]
 
 
 def velocity(spark, rows):
@@ -100,19 +99,18 @@ def test_velocity_breakout_needs_popularity_above_fifty(spark):
     assert (top.velocity_score, top.velocity_label) == (100.0, "climbing")
 
 
-def test_decades(spark):
-    rows = [base(1, 1, release_year=1995), base(2, 1, release_year=1998), base(3, 1, release_year=2022),
-            base(4, 1, release_year=1949), base(5, 1, release_year=2026), base(6, 1, release_year=None)]
-    got = {(r.release_decade, r.title_count) for r in gold.catalog_engagement(silver_df(spark, rows)).collect()}
-    assert got == {(1990, 2), (2020, 1)}
+def test_decades_split_by_media_type_at_round_years(spark):
+    years = [(1959, "tv"), (1960, "tv"), (1969, "movie"), (1969, "tv"), (1970, "movie"), (None, "movie")]
+    rows = [base(40 + i, 5, release_year=y, media_type=m) for i, (y, m) in enumerate(years)]
+    got = {(r.release_decade, r.media_type, r.title_count) for r in gold.catalog_engagement(silver_df(spark, rows)).collect()}
+    assert got == {(1950, "tv", 1), (1960, "tv", 2), (1960, "movie", 1), (1970, "movie", 1)}
 
 
-def test_summary_counts_every_metric(spark):
-    rows = [base(i, 1, genres="Action") for i in range(5)]
-    s = silver_df(spark, rows)
-    summary = {r.metric: r.row_count for r in gold.gold_summary(s, gold.metrics(s)).collect()}
-    assert summary == {"trending_tracker": 5, "genre_performance": 1, "network_scorecard": 0,
-                       "content_velocity": 5, "catalog_engagement": 1}
+def test_summary_counts_each_day_apart(spark):
+    s = silver_df(spark, [base(i, d, networks="Kanal") for d, n in ((8, 3), (9, 2)) for i in range(n)])
+    summary = {(r.snapshot_date.day, r.metric): r.row_count for r in gold.gold_summary(s, gold.metrics(s)).collect()}
+    assert [summary.get((8, m), 0) for m in ("trending_tracker", "genre_performance", "network_scorecard")] == [3, 2, 1]
+    assert [summary.get((9, m), 0) for m in ("trending_tracker", "genre_performance", "network_scorecard")] == [2, 0, 0]
 
 
 def test_streaks_and_summary(spark):
@@ -129,4 +127,4 @@ def test_streaks_and_summary(spark):
 def test_key_check_reports_null_media_type_group(spark):
     rows = [base(1, 1, media_type=None)]
     viol = history.key_violations({"catalog_engagement": gold.catalog_engagement(silver_df(spark, rows))}).collect()
-    assert [(r.table_name, r.key_text, r.row_count) for r in viol] == [("catalog_engagement", "2026-10-01|2020|\\N", 1)]
+    assert [(r.table_name, r.key_text, r.row_count) for r in viol] == [("catalog_engagement", "2026-10-01|1980|\\N", 1)]

@@ -17,11 +17,11 @@ def names(spark, texts):
 
 
 def test_tag_names(spark):
-    got = names(spark, ['[{"name":"Action"},{"name":"Adventure"}]', None, "", "[]", "null",
-                        '[{"name":"HBO"},{"name":"Disney+"}]', '{"name":"A"}', '["x"]',
+    got = names(spark, ['[{"id":3,"name":"Film noir"},{"name":" Sci-Fi "}]', None, "", "[]", "null",
+                        '[{"name":"É | 1"}]', '{"name":"A"}', '["x"]',
                         '[{"name":"A"}, null]', '[{"name": 5}, {"name": ""}, {"name": null}, {"name": "B|C"}]',
                         '[{"name":"A"},{"name":"A"}]', 'not json'])
-    assert got == ["Action|Adventure", "", "", "", "", "HBO|Disney+", "A", "", "", "5|B|C", "A|A", ""]
+    assert got == ["Film noir| Sci-Fi ", "", "", "", "", "É | 1", "A", "", "", "5|B|C", "A|A", ""]
 
 
 def test_release_year(spark):
@@ -49,17 +49,18 @@ def test_newest_row_of_the_day_wins_then_null_titles_drop(spark):
     assert [(r.tmdb_id, r.title, r.genres, r.networks) for r in s] == [(2, "Keep", "", ""), (3, "", "", "")]
 
 
-def test_rating_joins_through_imdb_id_even_if_landed_later(spark):
-    bt = trending(spark, [(T0, 404, "movie", "Rated", 5.0), (T0, 405, "movie", "NoId", 5.0)])
-    bd = spark.createDataFrame(
-        [(T0, "tmdb_details", "movie", 404, "tt9999999", 100, 1, 2, '[{"name":"Drama"}]', "[]", "{}"),
-         (T0, "tmdb_details", "movie", 405, None, 100, 1, 2, "[]", "[]", "{}")], schemas.BRONZE_DETAILS)
-    br = spark.createDataFrame(
-        [(T0 + dt.timedelta(days=9), "imdb_ratings", "tt9999999", 8.5, 1000),
-         (T0 - dt.timedelta(days=9), "imdb_ratings", "tt9999999", 6.0, 10)], schemas.BRONZE_RATINGS)
-    s = silver.silver_titles(silver.latest_trending(bt), silver.latest_details(bd), br).orderBy("tmdb_id").collect()
-    assert (s[0].imdb_rating, s[0].imdb_vote_count, s[0].genres) == (8.5, 1000, "Drama")
-    assert (s[1].imdb_id, s[1].imdb_rating) == (None, None)
+def test_the_newest_rating_ever_landed_counts_for_every_day_that_names_its_id(spark):
+    days = [T0, T0 + dt.timedelta(days=1)]
+    bt = trending(spark, [(d, i, "tv", f"Show {i}", 1.5) for d in days for i in (31, 32, 33)])
+    # Two shows name one IMDb id on the first day; on the second only one still does; the last has a blank id.
+    named = [(days[0], 31, "tt52"), (days[0], 32, "tt52"), (days[1], 32, "tt52"), (days[0], 33, "")]
+    bd = spark.createDataFrame([(d, "tmdb_details", "tv", i, imdb, 45, None, None, "[]", "[]", "{}") for d, i, imdb in named],
+                               schemas.BRONZE_DETAILS)
+    br = spark.createDataFrame([(T0 + dt.timedelta(days=n), "imdb_ratings", "tt52", rating, votes)
+                                for n, rating, votes in ((-20, 3.1, 7), (12, 4.4, 21), (2, 9.9, 8))], schemas.BRONZE_RATINGS)
+    s = silver.silver_titles(silver.latest_trending(bt), silver.latest_details(bd), br)
+    rated = sorted((r.snapshot_date.day, r.tmdb_id, r.imdb_rating, r.imdb_vote_count) for r in s.collect() if r.imdb_rating is not None)
+    assert rated == [(T0.day, 31, 4.4, 21), (T0.day, 32, 4.4, 21), (days[1].day, 32, 4.4, 21)]
 
 
 def test_movie_and_show_sharing_an_id_collapse(spark):
