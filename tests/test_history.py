@@ -51,7 +51,8 @@ def test_check_keys_rejects_duplicates(spark):
     try:
         storage.check_keys(dup, "silver_titles", schemas.KEYS["silver_titles"])
     except storage.KeyViolation as exc:
-        assert "2026-10-01|1 x2" in str(exc)
+        listed = spark.read.parquet(str(exc).rpartition(" ")[2]).collect()
+        assert [(r.key_text, r.row_count) for r in listed] == [("2026-10-01|1", 2)]
     else:
         raise AssertionError("duplicate key not reported")
 
