@@ -5,7 +5,7 @@ The command line and the tests use this catalogue.
 
 from __future__ import annotations
 
-from marquee.plans import approx, audits, bronze, gold, history, refresh, reports, silver
+from marquee.plans import approx, audits, bronze, catalogue, gold, history, refresh, reports, silver, trends
 from marquee.streaming import jobs as streams
 
 JOBS = {
@@ -51,6 +51,11 @@ JOBS = {
     "daily_refresh": refresh.build_daily_refresh,
     "stale_gold_dates": history.build_stale_gold_dates,
     "missing_snapshot_dates": history.build_missing_snapshot_dates,
+    "title_basics_join": catalogue.build_title_basics_join,
+    "imdb_link_repair": catalogue.build_imdb_link_repair,
+    "genre_trend_by_week": trends.build_genre_trend_by_week,
+    "title_versions": trends.build_title_versions,
+    "archive_restatement": trends.build_archive_restatement,
     "snapshot_slice": reports.build_snapshot_slice,
     "refresh_status": reports.build_refresh_status,
     "available_dates": reports.build_available_dates,

@@ -498,6 +498,74 @@ SELECT CAST(ingested_at AS DATE) AS ingest_date, count(*) AS landings,
        count(DISTINCT fetch_id) AS fetches
 FROM typed GROUP BY ALL""")
 
+TITLE_BASICS_JOIN_SQL = _with(", basics AS (" + TITLE_BASICS_SCAN_SQL + """)
+SELECT s.*, b.title_type, b.start_year, b.genres AS imdb_genres
+FROM silver s LEFT JOIN basics b ON b.tconst = s.imdb_id AND s.imdb_id <> ''""", details=True)
+IMDB_LINK_REPAIR_SQL = _with(", basics AS (" + TITLE_BASICS_SCAN_SQL + """),
+unlinked AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY tmdb_id ORDER BY snapshot_date DESC) AS k FROM silver)
+  WHERE k = 1 AND media_type IN ('movie', 'tv')
+    AND tmdb_id NOT IN (SELECT tmdb_id FROM silver WHERE imdb_id <> '')),
+found AS (
+  SELECT u.tmdb_id, u.title, u.media_type, u.release_year, count(b.tconst) AS candidates,
+         CASE WHEN count(b.tconst) = 1 THEN min(b.tconst) END AS imdb_id
+  FROM unlinked u LEFT JOIN basics b
+    ON b.start_year = CAST(u.release_year AS VARCHAR) AND trim(u.title) <> ''
+   AND b.title_type IN (CASE u.media_type WHEN 'movie' THEN 'movie' ELSE 'tvSeries' END,
+                        CASE u.media_type WHEN 'movie' THEN 'tvMovie' ELSE 'tvMiniSeries' END)
+   AND (lower(trim(b.primary_title)) = lower(trim(u.title)) OR lower(trim(b.original_title)) = lower(trim(u.title)))
+  GROUP BY ALL)
+SELECT f.*, r.average_rating AS imdb_rating, r.num_votes AS imdb_vote_count
+FROM found f LEFT JOIN lr r ON r.tconst = f.imdb_id""", details=True)
+_HISTORY = """,
+history AS (
+  SELECT * FROM silver
+  UNION ALL
+  SELECT * FROM snapshot_archive WHERE snapshot_date NOT IN (SELECT snapshot_date FROM silver))"""
+GENRE_TREND_BY_WEEK_SQL = _with(_HISTORY + """
+SELECT CAST(date_trunc('week', snapshot_date) AS DATE) AS week_start, genre, count(DISTINCT snapshot_date) AS days,
+       count(*) AS occurrences,
+       CASE WHEN sum(coalesce(imdb_vote_count, 0)) > 0
+            THEN sum(CASE WHEN isnan(imdb_rating) THEN 0 ELSE coalesce(imdb_rating, 0) END * coalesce(imdb_vote_count, 0))
+                 / sum(coalesce(imdb_vote_count, 0)) END AS weighted_imdb_rating
+FROM (SELECT *, trim(unnest(string_split(genres, '|'))) AS genre FROM history)
+WHERE genre <> '' GROUP BY ALL HAVING count(*) >= 3""", details=True)
+_VERSIONED = ("media_type", "imdb_id", "title", "release_year", "runtime_minutes", "genres", "networks")
+TITLE_VERSIONS_SQL = _with(_HISTORY + """,
+known AS (
+  SELECT tmdb_id, snapshot_date, nullif(nullif(trim(media_type), ''), 'unknown') AS media_type,
+         nullif(trim(imdb_id), '') AS imdb_id, nullif(trim(title), '') AS title, release_year, runtime_minutes,
+         nullif(trim(genres), '') AS genres, nullif(trim(networks), '') AS networks
+  FROM history),
+filled AS (
+  SELECT tmdb_id, snapshot_date, """ + ", ".join(
+    f"last_value({a} IGNORE NULLS) OVER so_far AS {a}" for a in _VERSIONED) + """
+  FROM known WINDOW so_far AS (PARTITION BY tmdb_id ORDER BY snapshot_date ROWS UNBOUNDED PRECEDING)),
+marked AS (
+  SELECT *, lag(snapshot_date) OVER days IS NULL OR """ + " OR ".join(
+    f"{a} IS DISTINCT FROM lag({a}) OVER days" for a in _VERSIONED) + """ AS starts
+  FROM filled WINDOW days AS (PARTITION BY tmdb_id ORDER BY snapshot_date)),
+starts AS (
+  SELECT *, lead(snapshot_date) OVER (PARTITION BY tmdb_id ORDER BY snapshot_date) AS following FROM marked WHERE starts)
+SELECT s.tmdb_id, s.snapshot_date AS valid_from, CAST(s.following - INTERVAL 1 DAY AS DATE) AS valid_to,
+       (SELECT count(*) FROM history h WHERE h.tmdb_id = s.tmdb_id AND h.snapshot_date >= s.snapshot_date
+          AND h.snapshot_date < coalesce(s.following, DATE '9999-12-31')) AS days_seen,
+       """ + ", ".join(f"s.{a}" for a in _VERSIONED) + """
+FROM starts s""", details=True)
+_COMPARED = ("media_type", "imdb_id", "title", "release_year", "runtime_minutes", "genres", "networks", "popularity",
+             "tmdb_vote_average", "tmdb_vote_count", "imdb_rating", "imdb_vote_count", "revenue", "budget")
+ARCHIVE_RESTATEMENT_SQL = _with(""",
+a AS (SELECT * FROM snapshot_archive WHERE snapshot_date IN (SELECT snapshot_date FROM silver)),
+n AS (SELECT * FROM silver WHERE snapshot_date IN (SELECT snapshot_date FROM snapshot_archive))
+SELECT snapshot_date, tmdb_id, 'added' AS change, '' AS changed_columns FROM n ANTI JOIN a USING (snapshot_date, tmdb_id)
+UNION ALL
+SELECT snapshot_date, tmdb_id, 'removed', '' FROM a ANTI JOIN n USING (snapshot_date, tmdb_id)
+UNION ALL
+SELECT * FROM (
+  SELECT snapshot_date, tmdb_id, 'changed', concat_ws(',', """ + ", ".join(
+    f"CASE WHEN a.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED) + """) AS names
+  FROM a JOIN n USING (snapshot_date, tmdb_id)) WHERE names <> ''""", details=True)
+
 
 def by_query() -> dict[str, str]:
     """Statements keyed by the query they state."""

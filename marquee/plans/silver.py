@@ -15,6 +15,7 @@ from marquee import schemas
 from marquee.functions import json as J
 from marquee.functions.text import leading_year
 from marquee.operators.latest import latest_per_key, tie_break
+from marquee.operators.optional_key import left_join_optional
 from marquee.plans import bronze
 from marquee.workspace import materialize
 
@@ -102,14 +103,7 @@ def silver_titles(trending: DataFrame, details: DataFrame, ratings: DataFrame) -
     needed = details.select(F.col("imdb_id").alias("tconst")).filter(F.col("tconst").isNotNull()).distinct()
     r = latest_ratings(ratings.join(needed, "tconst", "left_semi"))
     td = t.join(d, ["snapshot_date", "tmdb_id"], "left")
-    # Rows without an IMDb id get a join key of their own, so they spread over
-    # the partitions instead of all hashing to the partition of null, and the
-    # extra condition keeps such a key from ever matching.
-    spread_key = F.coalesce(F.col("imdb_id"),
-                            F.concat(F.lit("\u0000"), F.col("snapshot_date").cast("string"),
-                                     F.lit("/"), F.col("tmdb_id").cast("string")))
-    td = td.withColumn("_rating_key", spread_key)
-    joined = td.join(r, (td["_rating_key"] == r["tconst"]) & td["imdb_id"].isNotNull(), "left")
+    joined = left_join_optional(td, r, "imdb_id", "tconst", ["snapshot_date", "tmdb_id"])
     out = joined.select(
         "snapshot_date", "media_type", "tmdb_id", "imdb_id", "title",
         leading_year(F.col("release_date")).alias("release_year"),
