@@ -49,6 +49,7 @@ JOBS = {
     "history_merge_export": history.build_history_merge_export,
     "key_violations": history.build_key_violations,
     "daily_refresh": refresh.build_daily_refresh,
+    "resume_refresh": refresh.build_resume_refresh,
     "stale_gold_dates": history.build_stale_gold_dates,
     "missing_snapshot_dates": history.build_missing_snapshot_dates,
     "title_basics_join": catalogue.build_title_basics_join,

@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marquee import schemas, tables
+from marquee import schemas, storage, tables
 from marquee.functions import json as J
 from marquee.sources import bulk, details, feed
-from marquee.workspace import materialize
+from marquee.workspace import materialize, new_run_dir
 
 # Source names stamped on each bronze table.
 TRENDING_SOURCE = "tmdb_trending"
@@ -24,6 +24,9 @@ DETAILS_SOURCE = "tmdb_details"
 BASICS_SOURCE = "imdb_basics"
 RATINGS_SOURCE = "imdb_ratings"
 
+# Partition column of the bronze tables.
+INGEST_DATE = "ingest_date"
+
 # Run time stamped on the catalogue when the caller gives none.
 DEFAULT_RUN_AT = dt.datetime(2026, 10, 1, 6, 0, 0)
 
@@ -128,10 +131,14 @@ def details_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return bronze_details(attached_rows(spark, data_dir))
 
 
+def feed_bronze(pages: DataFrame, responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Bronze trending and details rows of landed pages and responses, the pages parsed once."""
+    records = materialize(feed_records(pages))
+    return trending_of(records), details_of(records, responses)
+
+
 def landed_bronze(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Bronze trending and details rows of the landed feeds, the pages parsed once."""
-    records = materialize(feed_records(tables.trending_pages(spark, data_dir)))
-    return trending_of(records), details_of(records, tables.detail_responses(spark, data_dir))
+    return feed_bronze(tables.trending_pages(spark, data_dir), tables.detail_responses(spark, data_dir))
 
 
 def basics_rows(spark: SparkSession, data_dir: str, run_at=DEFAULT_RUN_AT) -> DataFrame:
@@ -161,20 +168,26 @@ def bronze_duplicate_audit(trending: DataFrame, detail: DataFrame, ratings: Data
 
 # Queries over the landed tables.
 
+def append_bronze(rows: DataFrame, path: str) -> DataFrame:
+    """Append rows to the bronze table at ``path``, by ingest date, and read the table back."""
+    storage.append_partitioned(rows, path, INGEST_DATE, "ingested_at")
+    return tables.read_written(rows.sparkSession, path, rows.schema, f"{INGEST_DATE} date").select(*rows.columns)
+
+
 def build_bronze_trending(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trending_rows(spark, data_dir)
+    return append_bronze(trending_rows(spark, data_dir), f"{new_run_dir(spark, 'bronze')}/bronze_trending")
 
 
 def build_bronze_details(spark: SparkSession, data_dir: str) -> DataFrame:
-    return details_rows(spark, data_dir)
+    return append_bronze(details_rows(spark, data_dir), f"{new_run_dir(spark, 'bronze')}/bronze_details")
 
 
 def build_bronze_basics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return basics_rows(spark, data_dir)
+    return append_bronze(basics_rows(spark, data_dir), f"{new_run_dir(spark, 'bronze')}/bronze_basics")
 
 
 def build_bronze_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ratings_rows(spark, data_dir)
+    return append_bronze(ratings_rows(spark, data_dir), f"{new_run_dir(spark, 'bronze')}/bronze_ratings")
 
 
 def build_bronze_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -565,6 +565,30 @@ SELECT * FROM (
   SELECT snapshot_date, tmdb_id, 'changed', concat_ws(',', """ + ", ".join(
     f"CASE WHEN a.{c} IS DISTINCT FROM n.{c} THEN '{c}' END" for c in _COMPARED) + """) AS names
   FROM a JOIN n USING (snapshot_date, tmdb_id)) WHERE names <> ''""", details=True)
+RESUME_REFRESH_SQL = _with(""",
+missing AS (SELECT DISTINCT snapshot_date AS d FROM silver WHERE snapshot_date NOT IN (SELECT snapshot_date FROM snapshot_archive)),
+h AS (
+  SELECT * FROM snapshot_archive
+  UNION ALL SELECT * FROM silver WHERE snapshot_date IN (SELECT d FROM missing)),
+wanted AS (
+  SELECT d, t FROM missing, (VALUES ('silver_titles'), ('trending_tracker'), ('genre_performance'), ('network_scorecard'),
+                                    ('content_velocity'), ('catalog_engagement')) v(t)
+  UNION
+  SELECT CAST(d + INTERVAL 1 DAY AS DATE), t FROM missing, (VALUES ('trending_tracker'), ('content_velocity')) v(t)
+  WHERE CAST(d + INTERVAL 1 DAY AS DATE) IN (SELECT snapshot_date FROM h)),
+per_day AS (
+  SELECT s.snapshot_date, count(*) AS n, count(y.popularity) AS compared
+  FROM h s LEFT JOIN h y ON y.tmdb_id = s.tmdb_id AND y.snapshot_date = CAST(s.snapshot_date - INTERVAL 1 DAY AS DATE)
+  GROUP BY ALL),
+counts AS (
+  SELECT snapshot_date, t, n FROM per_day, (VALUES ('silver_titles'), ('trending_tracker'), ('content_velocity')) v(t)
+  UNION ALL SELECT snapshot_date, 'genre_performance', count(*) FROM genre_perf GROUP BY ALL
+  UNION ALL SELECT snapshot_date, 'network_scorecard', count(*) FROM network_card GROUP BY ALL
+  UNION ALL SELECT snapshot_date, 'catalog_engagement', count(*) FROM engagement GROUP BY ALL)
+SELECT w.d AS snapshot_date, w.t AS table_name, coalesce(c.n, 0) AS row_count,
+       CASE WHEN w.t IN ('trending_tracker', 'content_velocity') THEN p.compared END AS compared
+FROM wanted w LEFT JOIN counts c ON c.snapshot_date = w.d AND c.t = w.t LEFT JOIN per_day p ON p.snapshot_date = w.d""",
+                          details=True)
 
 
 def by_query() -> dict[str, str]:

@@ -2,24 +2,31 @@
 
 One run covers the snapshot dates START to END, inclusive:
 
-1. Append the four bronze tables, each partitioned by ingest date, and set
-   unusable landed payloads aside in the quarantine table.
+1. Append to the four bronze tables, each partitioned by ingest date, what the
+   dates START - 1 to END need, and set unusable landed payloads aside in the
+   quarantine table. A fetch with a landing on those dates is read whole, since
+   the page stop rule spans midnight. Ratings drops are appended once.
 2. Build silver for START - 1 to END from bronze (partition-pruned for the
-   feeds; ratings are the newest ever), so START still sees its previous day.
+   feeds; ratings are the newest ever).
 3. Check keys, then replace the silver dates START to END.
-4. Build the metrics from that silver, check keys, replace their dates.
+4. Build the metrics from that silver and the archived days that it lacks, so
+   START sees its previous day wherever that is held; check keys, replace dates.
 5. Export the snapshot history: the new dates replace the archive's, all other
    archived dates are kept.
 
 A rerun appends bronze again, but the newest-row choices are deterministic, so
 silver and the metrics come out identical. A range run equals day-by-day runs.
+
+``resume_refresh`` does the same for just the days that a stored history lacks.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas, storage, tables
@@ -33,34 +40,60 @@ BRONZE_TABLES = {
     "bronze_basics": schemas.BRONZE_BASICS,
     "bronze_ratings": schemas.BRONZE_RATINGS,
 }
-INGEST_DATE = "ingest_date"
+REBUILT = "snapshot_date date, table_name string, row_count bigint, compared bigint"
 REFRESHED_TABLES = ("silver_titles",) + schemas.METRICS
 
 
-def land_bronze(spark: SparkSession, data_dir: str, warehouse: str, run_at=bronze.DEFAULT_RUN_AT) -> None:
-    """Append this run's bronze rows to the four bronze tables."""
-    trending, detail = bronze.landed_bronze(spark, data_dir)
+def land_bronze(spark: SparkSession, data_dir: str, warehouse: str, run_at=bronze.DEFAULT_RUN_AT,
+                needed: Callable[[Column], Column] | None = None) -> None:
+    """Append this run's bronze rows to the four bronze tables.
+
+    ``needed`` tells from a date whether its feed rows are wanted; None takes all.
+    """
+    pages, responses = tables.trending_pages(spark, data_dir), tables.detail_responses(spark, data_dir)
+    if needed is not None:
+        fetches = pages.filter(needed(F.to_date("ingested_at"))).select("fetch_id").distinct()
+        pages = pages.join(fetches, "fetch_id", "left_semi")
+        responses = responses.join(fetches, "fetch_id", "left_semi")
+    trending, detail = bronze.feed_bronze(pages, responses)
+    if needed is not None:
+        trending, detail = (df.filter(needed(F.to_date("ingested_at"))) for df in (trending, detail))
+    ratings = bronze.ratings_rows(spark, data_dir)
+    if tables.path_exists(spark, f"{warehouse}/bronze_ratings"):
+        drops = read_bronze(spark, warehouse, "bronze_ratings").select("ingested_at").distinct()
+        ratings = ratings.join(drops, "ingested_at", "left_anti")
     rows = {
         "bronze_trending": trending,
         "bronze_details": detail,
         "bronze_basics": bronze.basics_rows(spark, data_dir, run_at),
-        "bronze_ratings": bronze.ratings_rows(spark, data_dir),
+        "bronze_ratings": ratings,
     }
     for name, df in rows.items():
-        storage.append_partitioned(df, f"{warehouse}/{name}", INGEST_DATE, "ingested_at")
-    audits.append_quarantine(tables.trending_pages(spark, data_dir), tables.detail_responses(spark, data_dir),
-                             f"{warehouse}/landed_payload_quarantine")
+        storage.append_partitioned(df, f"{warehouse}/{name}", bronze.INGEST_DATE, "ingested_at")
+    audits.append_quarantine(pages, responses, f"{warehouse}/landed_payload_quarantine")
 
 
-def read_bronze(spark: SparkSession, warehouse: str, name: str, first=None, last=None) -> DataFrame:
-    df = tables.read_written(spark, f"{warehouse}/{name}", BRONZE_TABLES[name], f"{INGEST_DATE} date")
-    if first is not None:
-        df = df.filter(F.col(INGEST_DATE) >= F.lit(first).cast("date"))
-    if last is not None:
-        df = df.filter(F.col(INGEST_DATE) <= F.lit(last).cast("date"))
+def read_bronze(spark: SparkSession, warehouse: str, name: str,
+                needed: Callable[[Column], Column] | None = None) -> DataFrame:
+    df = tables.read_written(spark, f"{warehouse}/{name}", BRONZE_TABLES[name], f"{bronze.INGEST_DATE} date")
+    if needed is not None:
+        df = df.filter(needed(F.col(bronze.INGEST_DATE)))
     return schemas.select_schema(df, BRONZE_TABLES[name])
 
 
+def stored_silver(spark: SparkSession, warehouse: str, needed: Callable[[Column], Column] | None) -> DataFrame:
+    """The snapshot of the needed dates, built from the bronze tables."""
+    trending = silver_plans.latest_trending(read_bronze(spark, warehouse, "bronze_trending", needed))
+    detail = materialize(silver_plans.latest_details(read_bronze(spark, warehouse, "bronze_details", needed)))
+    return materialize(silver_plans.silver_titles(trending, detail, read_bronze(spark, warehouse, "bronze_ratings")))
+
+
+def _between(first: dt.date | None, last: dt.date | None) -> Callable[[Column], Column] | None:
+    if first is None and last is None:
+        return None
+    return lambda day: day.between(F.lit(first or dt.date.min), F.lit(last or dt.date.max))
+
+
 def _days(start: dt.date, end: dt.date) -> list[dt.date]:
     return [start + dt.timedelta(days=i) for i in range((end - start).days + 1)]
 
@@ -68,12 +101,9 @@ def _days(start: dt.date, end: dt.date) -> list[dt.date]:
 def daily_refresh(spark: SparkSession, data_dir: str, warehouse: str, start=None, end=None,
                   run_at=bronze.DEFAULT_RUN_AT) -> DataFrame:
     """Run the whole job and return rows per (snapshot_date, table) for the refreshed dates."""
-    land_bronze(spark, data_dir, warehouse, run_at)
-    first = None if start is None else start - dt.timedelta(days=1)
-    trending = silver_plans.latest_trending(read_bronze(spark, warehouse, "bronze_trending", first, end))
-    detail = materialize(silver_plans.latest_details(read_bronze(spark, warehouse, "bronze_details", first, end)))
-    silver = materialize(silver_plans.silver_titles(
-        trending, detail, read_bronze(spark, warehouse, "bronze_ratings")))
+    needed = _between(None if start is None else start - dt.timedelta(days=1), end)
+    land_bronze(spark, data_dir, warehouse, run_at, needed)
+    silver = stored_silver(spark, warehouse, needed)
     if start is None or end is None:
         lo, hi = silver.agg(F.min("snapshot_date"), F.max("snapshot_date")).first()
         if lo is None:
@@ -88,7 +118,9 @@ def daily_refresh(spark: SparkSession, data_dir: str, warehouse: str, start=None
     storage.replace_dates(spark, in_range, silver_path, schemas.SILVER_TITLES, days,
                           table_name="silver_titles", keys=schemas.KEYS["silver_titles"])
 
-    for name, df in gold.metrics(silver, start, end).items():
+    archive = gold.in_dates(tables.snapshot_archive(spark, data_dir), start - dt.timedelta(days=1), end)
+    snapshots = materialize(history.history_merge(silver, archive))
+    for name, df in gold.metrics(snapshots, start, end).items():
         storage.replace_dates(spark, df, f"{warehouse}/{name}", schemas.METRIC_SCHEMAS[name], days,
                               table_name=name, keys=schemas.KEYS[name])
 
@@ -105,5 +137,56 @@ def daily_refresh(spark: SparkSession, data_dir: str, warehouse: str, start=None
     return gold.row_counts_per_date(dates, stored, "table_name")
 
 
+def resume_refresh(spark: SparkSession, data_dir: str, warehouse: str,
+                   run_at=bronze.DEFAULT_RUN_AT) -> DataFrame:
+    """Rebuild the snapshot days that the stored history lacks and the metric days that this makes stale.
+
+    The history is the warehouse's export, begun from the archive. Returns per
+    rebuilt date and table its rows and, for the day-over-day metrics, how many
+    of them have a popularity on the day before. Nothing missing: no rows, no writes.
+    """
+    path = f"{warehouse}/silver_history"
+    if not tables.path_exists(spark, path):
+        storage.write_dated(tables.snapshot_archive(spark, data_dir), path, schemas.SILVER_TITLES)
+    # Driver-side lists here hold calendar days only.
+    missing = [r.snapshot_date for r in history.missing_snapshot_dates(
+        gold.trending_silver(spark, data_dir), storage.read_dated(spark, path, schemas.SILVER_TITLES)).collect()]
+    if not missing:
+        return spark.createDataFrame([], REBUILT)
+
+    def needed(day):
+        return day.isin(missing)
+    land_bronze(spark, data_dir, warehouse, run_at, needed)
+    storage.replace_dates(spark, stored_silver(spark, warehouse, needed), path, schemas.SILVER_TITLES, missing,
+                          table_name="silver_titles", keys=schemas.KEYS["silver_titles"])
+
+    snapshots = storage.read_dated(spark, path, schemas.SILVER_TITLES)
+    dates = {"silver_titles": missing}
+    for r in history.stale_gold_dates(snapshots, history.date_frame(spark, missing)).collect():
+        dates.setdefault(r.table_name, []).append(r.snapshot_date)
+    around = {d - dt.timedelta(days=back) for days in dates.values() for d in days for back in (0, 1)}
+    snapshots = snapshots.filter(F.col("snapshot_date").isin(sorted(around)))
+    stored = {"silver_titles": snapshots}
+    for name, df in gold.metrics(snapshots).items():
+        target = f"{warehouse}/{name}"
+        storage.replace_dates(spark, df, target, schemas.METRIC_SCHEMAS[name], dates[name],
+                              table_name=name, keys=schemas.KEYS[name])
+        stored[name] = storage.read_dated(spark, target, schemas.METRIC_SCHEMAS[name])
+
+    counts = reduce(DataFrame.unionByName, [
+        gold.row_counts_per_date(history.date_frame(spark, dates[name]),
+                                 {name: df.filter(F.col("snapshot_date").isin(dates[name]))}, "table_name")
+        for name, df in stored.items()])
+    compared = gold.with_change(snapshots).groupBy("snapshot_date").agg(F.count("_prev").alias("_compared"))
+    return counts.join(compared, "snapshot_date", "left").select(
+        "snapshot_date", "table_name", "row_count",
+        F.when(F.col("table_name").isin(*history.NEXT_DAY_METRICS),
+               F.coalesce(F.col("_compared"), F.lit(0))).alias("compared"))
+
+
 def build_daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_refresh(spark, data_dir, new_run_dir(spark, "warehouse"))
+
+
+def build_resume_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return resume_refresh(spark, data_dir, new_run_dir(spark, "warehouse"))

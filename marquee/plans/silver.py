@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marquee import schemas
+from marquee import schemas, storage
 from marquee.functions import json as J
 from marquee.functions.text import leading_year
 from marquee.operators.latest import latest_per_key, tie_break
 from marquee.operators.optional_key import left_join_optional
 from marquee.plans import bronze
-from marquee.workspace import materialize
+from marquee.workspace import materialize, new_run_dir
 
 TRENDING_COLUMNS = ["snapshot_date", "tmdb_id", "media_type", "title", "popularity",
                     "vote_average", "vote_count", "release_date"]
@@ -221,7 +221,11 @@ def build_release_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_silver_titles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return silver_from_landed(spark, data_dir)
+    """Check the snapshot's keys, store its dates and read them back."""
+    path = f"{new_run_dir(spark, 'snapshot')}/silver_titles"
+    storage.replace_dates(spark, silver_from_landed(spark, data_dir), path, schemas.SILVER_TITLES, None,
+                          table_name="silver_titles", keys=schemas.KEYS["silver_titles"])
+    return storage.read_dated(spark, path, schemas.SILVER_TITLES)
 
 
 def build_silver_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,21 +108,24 @@ def _date_summary(new: DataFrame, date_col: str, keys: Sequence[str] | None,
     return [(r[0], r[1], r[2]) for r in per_date.collect()]
 
 
-def replace_dates(spark: SparkSession, df: DataFrame, path: str, schema, dates: Iterable,
+def replace_dates(spark: SparkSession, df: DataFrame, path: str, schema, dates: Iterable | None,
                   date_col: str = "snapshot_date", table_name: str | None = None,
                   keys: Sequence[str] | None = None) -> None:
-    """Make the stored dates ``dates`` hold exactly df's rows for them.
+    """Make the stored dates ``dates`` (None: those that df holds) hold exactly df's rows for them.
 
     Rows of df outside ``dates`` are ignored; other stored dates are untouched.
     A listed date with no new rows ends up empty. Running it again with the same
     rows leaves the table as it is. With ``keys``, the write stops before any
     file is touched if the rows hold a duplicate or null key.
     """
-    dates = sorted(set(dates))
-    if not dates:
-        return
     from marquee.schemas import NULLABLE_KEY_PARTS, select_schema
-    new = materialize(select_schema(df, schema).filter(F.col(date_col).isin(dates)))
+    new = select_schema(df, schema)
+    if dates is not None:
+        dates = sorted(set(dates))
+        if not dates:
+            return
+        new = new.filter(F.col(date_col).isin(dates))
+    new = materialize(new)
     summary = _date_summary(new, date_col, keys, NULLABLE_KEY_PARTS.get(table_name, ()))
     if any(n > 1 or has_null for _, n, has_null in summary):
         check_keys(new, table_name or path, keys)
@@ -141,7 +144,7 @@ def replace_dates(spark: SparkSession, df: DataFrame, path: str, schema, dates:
         nothing = f"{table}_empty"
         spark.createDataFrame([], schema).createOrReplaceTempView(nothing)
         with overwrite_mode(spark, "static"):
-            for d in dates:
+            for d in dates or ():
                 if d not in written and path_exists(spark, f"{path}/{date_col}={d}"):
                     spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{date_col}` = DATE'{d}') "
                               f"SELECT {cols} FROM {nothing}")
