@@ -3,6 +3,7 @@
     python -m marquee list
     python -m marquee run trending_tracker --data /path/to/landed [--show 20] [--out /path/out.parquet]
     python -m marquee refresh --data /path/to/landed --warehouse /path/to/warehouse [--start 2026-10-01 --end 2026-10-07]
+    python -m marquee resume --data /path/to/landed --warehouse /path/to/warehouse
 """
 
 from __future__ import annotations
@@ -24,11 +25,13 @@ def main(argv=None) -> None:
     run.add_argument("--show", type=int, default=20)
     run.add_argument("--out")
     refresh = sub.add_parser("refresh")
-    refresh.add_argument("--data", required=True)
-    refresh.add_argument("--warehouse", required=True)
+    resume = sub.add_parser("resume")
+    for p in (refresh, resume):
+        p.add_argument("--data", required=True)
+        p.add_argument("--warehouse", required=True)
     refresh.add_argument("--start", type=dt.date.fromisoformat)
     refresh.add_argument("--end", type=dt.date.fromisoformat)
-    for p in (run, refresh):
+    for p in (run, refresh, resume):
         p.add_argument("--master")
     args = parser.parse_args(argv)
 
@@ -44,8 +47,12 @@ def main(argv=None) -> None:
         else:
             df.show(args.show, truncate=False)
     else:
-        from marquee.plans.refresh import daily_refresh
-        counts = daily_refresh(spark, args.data, args.warehouse, args.start, args.end).orderBy("snapshot_date", "table_name")
+        from marquee.plans.refresh import daily_refresh, resume_refresh
+        if args.command == "refresh":
+            counts = daily_refresh(spark, args.data, args.warehouse, args.start, args.end)
+        else:
+            counts = resume_refresh(spark, args.data, args.warehouse)
+        counts = counts.orderBy("snapshot_date", "table_name")
         counts.show(counts.count(), truncate=False)
 
 

@@ -1,5 +1,7 @@
 """Jobs over inputs that leave a table without rows: its folder then has no data files."""
 
+import datetime as dt
+
 import pytest
 
 from helpers import T0, movie, page_body, pages_df, responses_df
@@ -23,6 +25,21 @@ def test_refresh_when_every_lookup_failed(spark, landed):
     assert counts["silver_titles"] == counts["trending_tracker"] == 1
 
 
+def test_resumed_run_rebuilds_missing_days_once(spark, landed):
+    first = refresh.resume_refresh(spark, landed, f"{landed}/resumed").collect()
+    assert {r.table_name for r in first if r.row_count} == {
+        "silver_titles", "trending_tracker", "content_velocity", "catalog_engagement"}
+    assert refresh.resume_refresh(spark, landed, f"{landed}/resumed").count() == 0
+
+
+def test_one_day_run_lands_that_day_and_the_day_before(spark, landed):
+    late = T0 + dt.timedelta(days=3)
+    pages_df(spark, [("g", late, page_body(1, [movie(1)], 1))]).write.mode("append").parquet(
+        f"{landed}/trending_pages.parquet")
+    refresh.daily_refresh(spark, landed, f"{landed}/one", late.date(), late.date()).collect()
+    assert [r.ingested_at for r in refresh.read_bronze(spark, f"{landed}/one", "bronze_trending").collect()] == [late]
+
+
 def test_no_unusable_payload(spark, landed):
     assert audits.build_landed_payload_quarantine(spark, landed).count() == 0
 
