@@ -157,10 +157,10 @@ def resume_refresh(spark: SparkSession, data_dir: str, warehouse: str,
     def needed(day):
         return day.isin(missing)
     land_bronze(spark, data_dir, warehouse, run_at, needed)
-    storage.replace_dates(spark, stored_silver(spark, warehouse, needed), path, schemas.SILVER_TITLES, missing,
-                          table_name="silver_titles", keys=schemas.KEYS["silver_titles"])
+    rebuilt = stored_silver(spark, warehouse, needed)
+    storage.check_keys(rebuilt, "silver_titles", schemas.KEYS["silver_titles"])
 
-    snapshots = storage.read_dated(spark, path, schemas.SILVER_TITLES)
+    snapshots = storage.read_dated(spark, path, schemas.SILVER_TITLES).unionByName(rebuilt)
     dates = {"silver_titles": missing}
     for r in history.stale_gold_dates(snapshots, history.date_frame(spark, missing)).collect():
         dates.setdefault(r.table_name, []).append(r.snapshot_date)
@@ -173,6 +173,9 @@ def resume_refresh(spark: SparkSession, data_dir: str, warehouse: str,
                               table_name=name, keys=schemas.KEYS[name])
         stored[name] = storage.read_dated(spark, target, schemas.METRIC_SCHEMAS[name])
 
+    # Last, so that a run stopped before this finds the same days missing and rebuilds their metrics.
+    storage.replace_dates(spark, rebuilt, path, schemas.SILVER_TITLES, missing)
+
     counts = reduce(DataFrame.unionByName, [
         gold.row_counts_per_date(history.date_frame(spark, dates[name]),
                                  {name: df.filter(F.col("snapshot_date").isin(dates[name]))}, "table_name")
