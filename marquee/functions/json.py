@@ -3,11 +3,13 @@
 Payloads are parsed once each with ``from_json`` against a declared schema
 whose scalars are text and whose type-sensitive fields are variants, with a
 corrupt-record column that marks bodies that are not well-formed JSON objects.
+Each is parsed as the only element of an array, so that text after the object,
+which the parser would otherwise leave unread, makes it malformed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from marquee import schemas
@@ -16,8 +18,14 @@ _PARSE_OPTIONS = {"columnNameOfCorruptRecord": schemas.CORRUPT_RECORD}
 
 
 def parse(text: Column, schema: str) -> Column:
-    """Parse JSON text into ``schema``; malformed or non-object text sets the corrupt column."""
-    return F.from_json(text, schema, _PARSE_OPTIONS)
+    """Parse JSON text into ``schema``; malformed or non-object text gives null or sets the corrupt column.
+
+    Lets the session's variants take repeated keys, of which the last one counts.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    one = F.from_json(F.concat(F.lit("["), text, F.lit("]")), f"array<struct<{schema}>>", _PARSE_OPTIONS)
+    # The lambda names the parsed array, so that it is computed once.
+    return F.get(F.transform(F.array(one), lambda found: F.when(F.size(found) == 1, F.get(found, F.lit(0)))), F.lit(0))
 
 
 def is_object(parsed: Column) -> Column:
@@ -83,9 +91,18 @@ def tag_names(tags_json: Column) -> Column:
 _NUMERIC_RECORD_FIELDS = ("popularity", "vote_average", "vote_count")
 
 
-def keep_non_finite_numbers(record: F.Column) -> F.Column:
-    """Undo the quoting of NaN / Infinity that re-serialising a record adds to its numbers."""
-    out = record
+def element_text(element: Column) -> Column:
+    """The JSON text of an array's element that was parsed as text.
+
+    Parsing quotes NaN and Infinity in a record's numbers, strips the quotes of
+    a string and makes null of a null; this undoes all three. A string that
+    reads like a number, true or false can't be told from one and stays as it is.
+    """
+    record = element
     for field in _NUMERIC_RECORD_FIELDS:
-        out = F.regexp_replace(out, f'"{field}":"(NaN|-?Infinity)"', f'"{field}":$1')
-    return out
+        record = F.regexp_replace(record, f'"{field}":"(NaN|-?Infinity)"', f'"{field}":$1')
+    quoted = F.regexp_extract(F.to_json(F.array(element)), r"(?s)^\[(.*)\]$", 1)
+    return (F.when(element.isNull(), F.lit("null"))
+            .when(element.rlike(r"^[{\[]"), record)
+            .when(element.rlike(r"^(-?[0-9][0-9.eE+-]*|true|false|NaN|-?Infinity)$"), element)
+            .otherwise(quoted))

@@ -51,7 +51,7 @@ def bronze_trending(flat: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
         J.as_long(F.col("_rec.vote_count")).alias("vote_count"),
         J.first_or_fallback(F.col("_rec.release_date"), F.col("_rec.first_air_date")).alias("release_date"),
         J.json_text_or_empty_array(F.col("_rec.genre_ids")).alias("genre_ids"),
-        J.keep_non_finite_numbers(F.col("record")).alias("raw_json"),
+        J.element_text(F.col("record")).alias("raw_json"),
     )
 
 

@@ -86,7 +86,7 @@ def flatten_pages(pages: DataFrame, max_pages: int = MAX_PAGES, parse_records: b
 
 
 def trending_pages_flatten(pages: DataFrame) -> DataFrame:
-    flat = flatten_pages(pages).withColumn("record", J.keep_non_finite_numbers(F.col("record")))
+    flat = flatten_pages(pages).withColumn("record", J.element_text(F.col("record")))
     return schemas.select_schema(flat, schemas.FLATTENED_PAGES)
 
 

@@ -29,7 +29,7 @@ def _json_value(text):
     if text is None:
         return None
     try:
-        v = json.loads(text, parse_constant=lambda c: c)
+        v = json.loads(text, parse_constant=lambda c: ("number", c))
     except ValueError:
         return ("text", text)
     return _canon(v)

@@ -41,3 +41,8 @@ def test_invalid_successful_responses_are_listed(spark):
                                 ("f", "/movie/3", 200, '{"id": 3}'), ("f", "/movie/4", 204, None)])
     bad = sorted(r.path for r in details.invalid_responses(resp).collect())
     assert bad == ["/movie/1", "/movie/4"]
+
+
+def test_repeated_keys_do_not_fail_a_response(spark):
+    body = '{"id": 1, "genres": [{"id": 1, "id": 2, "name": "A"}]}'   # made-up repeated key
+    assert details.invalid_responses(responses_df(spark, [("f", "/movie/1", 200, body)])).count() == 0

@@ -67,3 +67,17 @@ def test_invalid_pages_listed(spark):
     rows = [("f", T0, "not json"), ("f", T0, page_body(1, [movie(1)])), ("g", T0, '{"page": 0, "results": []}')]
     bad = feed.invalid_pages(pages_df(spark, rows)).collect()
     assert sorted(r.body for r in bad) == sorted(["not json", '{"page": 0, "results": []}'])
+
+
+def test_elements_keep_their_json_form(spark):
+    elements = '{"id": 1, "popularity": NaN}, "x\\"y", null, 5, [1]'
+    body = f'{{"page": 1, "results": [{elements}]}}'   # made-up elements that aren't records
+    rows = feed.trending_pages_flatten(pages_df(spark, [("f", T0, body)])).orderBy("position").collect()
+    assert [r.record for r in rows] == ['{"id":1,"popularity":NaN}', '"x\\"y"', "null", "5", "[1]"]
+
+
+def test_text_after_the_object_makes_a_landing_invalid(spark):
+    body = page_body(1, [movie(1)])
+    rows = [("f", T0, body + tail) for tail in (" tail", body, "," + body, "}")]   # made-up damage
+    assert feed.invalid_pages(pages_df(spark, rows)).count() == 4
+    assert flat_rows(spark, rows) == []
