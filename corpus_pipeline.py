@@ -20,15 +20,33 @@ from marquee.tables import table_path
 from marquee.workspace import materialize
 
 
+def pack(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that an operator needs, and all others in one struct, safe from columns that it adds."""
+    return docs.select(*needed, F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c not in needed)).alias("_rest"))
+
+
+def unpack(packed: DataFrame, columns: list[str], *needed: str) -> DataFrame:
+    """The columns of the table that was packed."""
+    return packed.select(*(F.col(c) if c in needed else F.col("_rest")[c].alias(c) for c in columns))
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go."""
-    return add_language(docs, train_filters(docs)).filter(F.col("lang_pred") != UNKNOWN).select(docs.columns)
+    """Documents whose language can be told; those without any letter go, null texts among them."""
+    told = add_language(pack(docs, "text"), train_filters(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    return unpack(told, docs.columns, "text")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near copies."""
-    first = near_duplicates(docs).filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi")
+    """The document with the smallest id of each group of near copies.
+
+    Documents are told apart by id and text, so ids may be null (they count as
+    the largest) or repeat; of rows that are equal in both, one stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.coalesce("doc_id", F.lit(0)).alias("id"),
+                   F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest"))
+    groups = near_duplicates(docs.select(key.alias("doc_id"), "text"))
+    first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return docs.withColumn("_key", key).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +56,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Each document as often as the mix takes it: a row per copy."""
+    needed = ("doc_id", "text", "source")
     copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return mix_sources(docs).withColumn("_copy", copies).select(docs.columns)
+    return unpack(mix_sources(pack(docs, *needed)).withColumn("_copy", copies), docs.columns, *needed)
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
