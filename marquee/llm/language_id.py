@@ -21,6 +21,7 @@ from marquee.llm.words import add_columns, slices
 
 GRAM_BYTES = 4
 SLOTS = 1 << 17
+MOST_LANGUAGES = 64
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -60,13 +61,20 @@ def slots(codes: np.ndarray) -> np.ndarray:
 def train_filters(labelled: DataFrame, docs_per_language: int = 2000, grams_per_language: int = 3000) -> LanguageFilters:
     """Learn the filters from rows with text and lang.
 
-    Fits on a bounded sample: the first ``docs_per_language`` documents of each
-    language in the order of their texts' hashes. Rows without text or language
-    are left out. The driver gets ``grams_per_language`` rows per language.
+    Fits on a bounded sample: about ``docs_per_language`` different texts of
+    each language, those whose hashes are in the lowest part of all hashes. It
+    is cut where the texts are read; only the sample is shuffled. Rows without
+    text or language are left out. The driver gets ``grams_per_language`` rows
+    per language.
     """
-    by_hash = Window.partitionBy("lang").orderBy(F.xxhash64("text"))
-    sample = (labelled.select("lang", "text").filter("lang is not null and text is not null")
-              .withColumn("_place", F.row_number().over(by_hash)).filter(F.col("_place") <= docs_per_language).drop("_place"))
+    named = labelled.select("lang", "text").filter("lang is not null and text is not null")
+    texts = (named.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02))
+             .limit(MOST_LANGUAGES + 1).collect())
+    if len(texts) > MOST_LANGUAGES:
+        raise ValueError(f"at most {MOST_LANGUAGES} languages fit in a mask")
+    part = F.create_map(*(F.lit(x) for lang, count in texts for x in (lang, docs_per_language / max(count, 1))))
+    draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
+    sample = (named.filter(draw < part[F.col("lang")]) if texts else named).dropDuplicates()
 
     def count(batches):
         for batch in slices(batches, "text"):
@@ -86,8 +94,6 @@ def train_filters(labelled: DataFrame, docs_per_language: int = 2000, grams_per_
     languages = sorted(top["lang"].unique())
     masks = np.zeros(SLOTS, np.uint64)
     for bit, language in enumerate(languages):
-        if bit == 64:
-            raise ValueError("at most 64 languages fit in a mask")
         own = slots(top.loc[top["lang"] == language, "gram"].to_numpy())
         masks[np.unique(own)] |= np.uint64(1 << bit)
     fill = np.array([np.mean(masks >> np.uint64(bit) & np.uint64(1)) for bit in range(len(languages))])
