@@ -70,7 +70,7 @@ class Passages:
     def search(self, text: str | None) -> list[tuple[int, int, int]]:
         """Each item found in the text, with its least distance and the end of its first such part."""
         text = plain(text)
-        tried: dict[int, int] = {}
+        tried: set[tuple[int, int]] = set()
         found: dict[int, tuple[int, int]] = {}
         if not self.items or not text:
             return []
@@ -78,17 +78,21 @@ class Passages:
             for i, piece_end in places:
                 _, item, errors = self.items[i]
                 start = last + 1 - piece_end
-                if found.get(i, (1,))[0] == 0 or start <= tried.get(i, -1):
+                if found.get(i, (1,))[0] == 0:
                     continue
-                if text.startswith(item, max(start, 0)):
+                if start >= 0 and text.startswith(item, start):
                     found[i] = 0, start + len(item)
                     continue
-                # This window also holds what a piece hit a little further on would look at.
-                begin, end = max(0, start - errors), start + len(item) + 2 * errors
-                tried[i] = start + errors
+                # One window serves a range of errors + 1 starts, which may lie before the text if the item's head is cut.
+                reach = start // (errors + 1)
+                if (i, reach) in tried:
+                    continue
+                tried.add((i, reach))
+                first = reach * (errors + 1)
+                begin, end = max(0, first - errors), first + len(item) + 2 * errors
                 score, at = self.distance(i, text[begin:end])
-                if score <= errors and score < found.get(i, (errors + 1,))[0]:
-                    found[i] = score, begin + at
+                if score <= errors:
+                    found[i] = min(found.get(i, (score, begin + at)), (score, begin + at))
         return [(self.items[i][0], score, end) for i, (score, end) in sorted(found.items())]
 
 

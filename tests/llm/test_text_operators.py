@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from marquee.llm.decontamination import drop_contaminated, find_passages
+from marquee.llm.decontamination import Passages, drop_contaminated, find_passages
 from marquee.llm.jaccard_join import near_duplicates
 from marquee.llm.language_id import add_language, train_filters
 from marquee.llm.ngram_model import score_texts
@@ -125,6 +125,21 @@ def test_edited_benchmark_items_are_found(spark):
     assert drop_contaminated(docs, items.limit(0)).count() == 6
 
 
+def test_items_without_their_head_or_with_repeated_openings_are_found():
+    draw = random.Random(8)
+    item = "".join(draw.choices("abcdefgh ", k=78)).join("xy")
+    passages = Passages([(1, item)])
+    assert passages.search(item[1:]) == [(1, 1, 79)] and passages.search(item[4:] + " tail") == [(1, 4, 76)]
+    repeated = item[:16] + item[:30] + "#" + item[31:]
+    assert passages.search(repeated) == [(1, 1, 96)]
+    for _ in range(300):
+        text = list(item[draw.randrange(6):] + item[:draw.randrange(40)] + item)
+        for at in draw.sample(range(len(text)), draw.randrange(12)):
+            text[at] = draw.choice(["", "#", text[at] * 2])
+        score, end = passages.distance(0, "".join(text))
+        assert passages.search("".join(text)) == ([(1, score, end)] if score <= 4 else [])
+
+
 def test_documents_of_token_files_across_blocks(spark, monkeypatch):
     monkeypatch.setattr("marquee.llm.token_counts.BLOCK_BYTES", 8)
     lengths = {"a": [3, 0, 11, 1], "b": [], "c": [9]}
