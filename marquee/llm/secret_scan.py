@@ -3,7 +3,9 @@
 Three plain patterns find assigned, access-key and hexadecimal secrets. Beyond
 those, assignments are read as pairs of a name and literals: constants carry
 their literals on to the names that use them, and a literal counts as a secret
-if a sensitive name receives it and it looks random enough.
+if a sensitive name receives it and it looks random enough. Literals are quoted,
+or, as in env, INI, YAML and properties files, all that follows up to the end of
+the line or a comment.
 """
 
 from __future__ import annotations
@@ -25,7 +27,12 @@ KINDS = ("assign", "access", "hex", "literal")
 
 STRING = r""""(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'"""
 TERM = rf"(?:{STRING}|[A-Za-z_$][\w$.]*+)"
-PAIR = re.compile(rf"""(?<![\w$.-])([A-Za-z_$][\w$.-]*+)["']?\]?[ \t]*+(?::=|=>|[=:])[ \t]*+({TERM}(?:[ \t]*+\+[ \t]*+{TERM})*+)""")
+# A type between name and value, as in ``key: str = "..."``, ``key: Optional[str] = "..."`` or ``key: &'static str = "..."``.
+TYPE = r"""(?::[ \t]*+(?:&(?:'\w++[ \t]++)?)?[\w.$]++(?:[\[<][\w.$,|?\[\]<> \t]{0,100}[\]>])?[?!]?(?:[ \t]*+\|[ \t]*+[\w.$]++)*+[ \t]*+(?==[^=>]))?"""
+PAIR = re.compile(rf"""(?<![\w$.-])([A-Za-z_$][\w$.-]*+)["']?\]?[ \t]*+{TYPE}(?::=|=>|[=:])[ \t]*+({TERM}(?:[ \t]*+\+[ \t]*+{TERM})*+)?""")
+BARE = re.compile(r"""(?![=:~>]|//)[^\s"'{}<>]++(?=[ \t\r]*+$|[ \t]++[#;])""", re.M)
+# Unquoted code: a call, a variable, or a dotted path of names.
+CODE = re.compile(r"[A-Za-z_$][\w$.]*\(.*|\$[A-Za-z_]\w*|[A-Za-z_$]+(?:\.[A-Za-z_$]+)+[;,)]*")
 PART = re.compile(TERM)
 # How surely a name, in lower case without separators, holds a secret.
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "apikey": 1.0,
@@ -35,24 +42,35 @@ LEAST_SCORE = 1.8
 
 def literal_score(name: str, value: str) -> float:
     """The name's weight times the bits per character of the value; 0 for short values, phrases and templates."""
-    plain = re.sub(r"[^a-z]", "", name.lower())
+    plain = re.sub(r"[^a-z]|author(?!i[sz])", "", name.lower())
     weight = max((w for word, w in SENSITIVE.items() if word in plain), default=0.0)
     if not weight or len(value) < LEAST_VALUE or re.search(r"[\s{}<>]", value):
         return 0.0
     return weight * -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
 
 
+def bare_literal(text: str, pair: re.Match) -> list[tuple[int, int]]:
+    """The span of an unquoted value that ends its line, unless it is code or repeats its own name."""
+    if pair.start() and not text[pair.start() - 1].isspace():
+        return []
+    value = BARE.match(text, pair.end() if pair[2] is None else pair.start(2))
+    if not value or CODE.fullmatch(value[0]) or value[0].rstrip(";,)") == pair[1].rpartition(".")[2]:
+        return []
+    return [value.span()]
+
+
 def assigned_literals(text: str) -> list[tuple[int, int]]:
     """Spans of literals that reach a sensitive name, directly or through constants assigned before."""
     constants: dict[str, list[tuple[int, int]]] = {}
     found = set()
     for pair in PAIR.finditer(text):
         spans = []
-        for part in PART.finditer(text, pair.start(2), pair.end(2)):
+        for part in PART.finditer(text, *pair.span(2)) if pair[2] else ():
             if part[0][0] in "\"'":
                 spans.append((part.start() + 1, part.end() - 1))
             else:
-                spans += constants.get(part[0].rpartition(".")[2], [])
+                spans += [s for s in constants.get(part[0].rpartition(".")[2], []) if s[1] <= pair.start()]
+        spans = spans or bare_literal(text, pair)
         constants[pair[1].rpartition(".")[2]] = spans
         if literal_score(pair[1], "".join(text[a:b] for a, b in spans)) >= LEAST_SCORE:
             found.update(span for span in spans if span[0] < span[1])
@@ -70,7 +88,7 @@ def find_secrets(text: str | None) -> list[dict]:
     if "AKIA" in text:
         spans += [("access", *m.span()) for m in ACCESS.finditer(text)]
     spans += [("hex", *m.span()) for m in HEX.finditer(text)]
-    if ('"' in text or "'" in text) and ("=" in text or ":" in text):
+    if "=" in text or ":" in text:
         at = 0
         for start, end in assigned_literals(text):
             while at < len(assigned) and assigned[at][2] < end:

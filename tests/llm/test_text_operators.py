@@ -12,7 +12,7 @@ from marquee.llm.jaccard_join import near_duplicates
 from marquee.llm.language_id import add_language, train_filters
 from marquee.llm.ngram_model import score_texts
 from marquee.llm.quality_model import add_quality, train_quality
-from marquee.llm.secret_scan import add_secrets
+from marquee.llm.secret_scan import add_secrets, find_secrets
 from marquee.llm.token_counts import document_tokens
 
 SCHEMA = "doc_id long, text string"
@@ -113,6 +113,28 @@ def test_secrets_follow_constants_to_sensitive_names(spark):
     assert found[3] == found[4] == []
 
 
+@pytest.mark.parametrize("line, secret", [
+    # All credentials here are made up for the test.
+    ("AWS_SECRET_ACCESS_KEY=q9X2mL7vR4tK/K7MDENG/zP5w+a==", "q9X2mL7vR4tK/K7MDENG/zP5w+a=="),
+    ("private_key: 9f8Gk2LmQp7Xz1Rt", "9f8Gk2LmQp7Xz1Rt"),
+    ("[db]\r\n  signing.key = q9X2!mL7v;R4tK  ; old\r\nport = 1", "q9X2!mL7v;R4tK"),
+    ("export APP_PASSPHRASE=correcthorsebattery # new", "correcthorsebattery"),
+    ("private_key: it-9f8Gk2LmQp7Xz1Rt\nother: 1", "it-9f8Gk2LmQp7Xz1Rt"),
+    ('api_token: str = "q9X2mL7vR4tK"', "q9X2mL7vR4tK"),
+    ('const apiKey: string = "q9X2mL7vR4tK"', "q9X2mL7vR4tK"),
+    ('private_key: Optional[str] | None = "q9X2mL7vR4tK"', "q9X2mL7vR4tK"),
+    ("self.private_key = private_key", None),
+    ("private_key = load_key(path9)", None),
+    ("credentials = settings.google.account", None),
+    ("export PRIVATE_KEY=$OTHER_NAME", None),
+    ("Author: Nightingale", None),
+    ("private_key: see the manual for this", None),
+    ("private_key:\nnext_line_9f8Gk2", None),
+])
+def test_unquoted_and_typed_values(line, secret):
+    assert [s["secret"] for s in find_secrets(line) if s["kind"] == "literal"] == [secret] * bool(secret)
+
+
 def test_edited_benchmark_items_are_found(spark):
     item, other = prose(40), prose(40)
     edited = item[:50] + "#" + item[53:100] + item[102:]
