@@ -1,8 +1,9 @@
 """Identify languages with Bloom filters of character n-grams, one bit per language.
 
 Each language has a Bloom filter of its most common n-grams. The filters are
-bit-sliced: one table of masks in which bit l belongs to language l, so one
-lookup tells every language that has an n-gram. The language whose share of
+bit-sliced: tables of 64-bit masks, as many as the languages need, in which each
+bit belongs to one language, so one lookup tells 64 languages whether they have
+an n-gram. The language whose share of
 hits is largest, after taking off the hits that its filter gives by chance, is
 the prediction.
 """
@@ -21,7 +22,7 @@ from marquee.llm.words import add_columns, slices
 
 GRAM_BYTES = 4
 SLOTS = 1 << 17
-MOST_LANGUAGES = 64
+MASK_BITS = 64
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 UNKNOWN = "und"
 LETTER = re.compile(r"[^\W\d_]")
@@ -31,7 +32,7 @@ LETTER_BYTES = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in rang
 
 @dataclass(frozen=True)
 class LanguageFilters:
-    """Predictable languages, the masks of their filters by slot, and each filter's chance hits."""
+    """Predictable languages, the masks of their filters (a row of slots for each 64), and each filter's chance hits."""
 
     languages: list[str]
     masks: np.ndarray
@@ -68,10 +69,7 @@ def train_filters(labelled: DataFrame, docs_per_language: int = 2000, grams_per_
     per language.
     """
     named = labelled.select("lang", "text").filter("lang is not null and text is not null")
-    texts = (named.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02))
-             .limit(MOST_LANGUAGES + 1).collect())
-    if len(texts) > MOST_LANGUAGES:
-        raise ValueError(f"at most {MOST_LANGUAGES} languages fit in a mask")
+    texts = named.groupBy("lang").agg(F.approx_count_distinct(F.xxhash64("text"), 0.02)).collect()
     part = F.create_map(*(F.lit(x) for lang, count in texts for x in (lang, docs_per_language / max(count, 1))))
     draw = F.shiftrightunsigned(F.xxhash64("text"), 11) / F.lit(float(1 << 53))
     sample = (named.filter(draw < part[F.col("lang")]) if texts else named).dropDuplicates()
@@ -91,25 +89,26 @@ def train_filters(labelled: DataFrame, docs_per_language: int = 2000, grams_per_
     most = Window.partitionBy("lang").orderBy(F.desc("docs"), "gram")
     top = (counts.withColumn("_place", F.row_number().over(most)).filter(F.col("_place") <= grams_per_language)
            .select("lang", "gram").toPandas())
-    languages = sorted(top["lang"].unique())
-    masks = np.zeros(SLOTS, np.uint64)
-    for bit, language in enumerate(languages):
-        own = slots(top.loc[top["lang"] == language, "gram"].to_numpy())
-        masks[np.unique(own)] |= np.uint64(1 << bit)
-    fill = np.array([np.mean(masks >> np.uint64(bit) & np.uint64(1)) for bit in range(len(languages))])
-    return LanguageFilters(languages, masks, fill ** len(MULTIPLIERS))
+    learned = [(language, np.unique(slots(own.to_numpy()))) for language, own in top.groupby("lang")["gram"]]
+    masks = np.zeros((-(-len(learned) // MASK_BITS), SLOTS), np.uint64)
+    for at, (_, own) in enumerate(learned):
+        masks[at // MASK_BITS, own] |= np.uint64(1 << at % MASK_BITS)
+    fill = np.array([len(own) / SLOTS for _, own in learned])
+    return LanguageFilters([language for language, _ in learned], masks, fill ** len(MULTIPLIERS))
 
 
 def identify(texts: list[str | None], filters: LanguageFilters) -> tuple[list[str], np.ndarray]:
     """The language of each text and a score from 0 to 1, the corrected share of its n-grams found."""
     code, row = grams(texts)
-    found = filters.masks[slots(code)]
-    found = found[0] & found[1] & found[2]
+    places = slots(code)
     total = np.bincount(row, minlength=len(texts))
     shares = np.zeros((len(texts), max(1, len(filters.languages))))
-    for bit, chance in enumerate(filters.chance):
-        hits = np.bincount(row[(found >> np.uint64(bit) & np.uint64(1)).astype(bool)], minlength=len(texts))
-        shares[:, bit] = (hits / np.maximum(total, 1) - chance) / (1 - chance)
+    for at, chance in enumerate(filters.chance):
+        if at % MASK_BITS == 0:
+            found = filters.masks[at // MASK_BITS][places]
+            found = found[0] & found[1] & found[2]
+        hits = np.bincount(row[(found >> np.uint64(at % MASK_BITS) & np.uint64(1)).astype(bool)], minlength=len(texts))
+        shares[:, at] = (hits / np.maximum(total, 1) - chance) / (1 - chance)
     best, score = shares.argmax(1), shares.max(1).clip(0, 1)
     known = np.array([bool(filters.languages and t and LETTER.search(t)) for t in texts], bool)
     return [filters.languages[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, score, 0.0)

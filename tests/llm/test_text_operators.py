@@ -91,6 +91,15 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in add_language(docs, train_filters(docs.limit(0))).collect()} == {"und"}
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    draw = random.Random(6)
+    words = {f"l{n:03}": ["".join(draw.choices("abcdefghijklmnop", k=6)) for _ in range(20)] for n in range(150)}
+    rows = [(n, " ".join(draw.choices(own, k=40)), lang) for n, (lang, own) in enumerate([*words.items()] * 4)]
+    docs = spark.createDataFrame(rows, SCHEMA + ", lang string")
+    found = add_language(docs, train_filters(docs.filter("doc_id < 450"))).filter("doc_id >= 450").collect()
+    assert len(found) == 150 and all(r.lang_pred == r.lang for r in found)
+
+
 def test_quality_of_held_out_texts(spark):
     good = [(i, f"{prose(40)}.") for i in range(0, 300, 2)]
     bad = [(i, "!! ".join(prose(40).upper().split())) for i in range(1, 300, 2)]
