@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.decontamination import drop_contaminated
 from marquee.llm.jaccard_join import near_duplicates
-from marquee.llm.language_id import UNKNOWN, add_language, train_filters
+from marquee.llm.language_id import UNKNOWN, add_language, keep_lettered, train_filters
 from marquee.llm.mixing import mix_sources
 from marquee.llm.queries import SHARDS, documents
 from marquee.llm.shards import assign_shards
@@ -31,8 +31,15 @@ def unpack(packed: DataFrame, columns: list[str], *needed: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose language can be told; those without any letter go, null texts among them."""
-    told = add_language(pack(docs, "text"), train_filters(docs)).filter(F.col("lang_pred") != UNKNOWN)
+    """Documents whose text has a letter; only those without any are rejected, null texts among them.
+
+    Every text with a letter is told to be in one of the languages that the
+    documents name. If they name none, or only ``und``, it stays all the same.
+    """
+    filters = train_filters(docs.filter(F.col("lang") != UNKNOWN))
+    if not filters.languages:
+        return keep_lettered(docs)
+    told = add_language(pack(docs, "text"), filters).filter(F.col("lang_pred") != UNKNOWN)
     return unpack(told, docs.columns, "text")
 
 

@@ -122,3 +122,12 @@ def add_language(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
     """
     return add_columns(docs, "lang_pred string, score double",
                        lambda batch: list(identify(batch.column("text").to_pylist(), filters)))
+
+
+def keep_lettered(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text has a letter, the same that ``add_language`` gives a language if any was learned."""
+    def run(batches):
+        for batch in slices(batches, "text"):
+            yield batch.filter(pa.array([bool(t and LETTER.search(t)) for t in batch.column("text").to_pylist()], pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

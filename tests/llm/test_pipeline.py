@@ -1,6 +1,7 @@
 """The corpus pipeline's stages on rows with nulls, repeated rows and ids, and clashing column names."""
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline as pipeline
 
@@ -28,6 +29,14 @@ def test_texts_without_letters_go_and_columns_stay(spark, docs):
     assert {(r.score, r.size, r._rest) for r in out.collect()} == {("my score", "my size", "mine")}
 
 
+@pytest.mark.parametrize("label", [None, "und"])
+def test_texts_with_letters_stay_if_no_language_is_named(spark, docs, label):
+    unnamed = docs.withColumn("lang", F.lit(label).cast("string"))
+    out = pipeline.keep_known_languages(spark, unnamed, "")
+    assert kept(out) == kept(docs.filter("length(text) > 10"))
+    assert out.columns == docs.columns
+
+
 def test_one_row_of_each_group_stays(spark, docs):
     out = pipeline.keep_one_of_each_group(spark, docs, "")
     assert out.columns == docs.columns
