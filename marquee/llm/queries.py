@@ -11,6 +11,7 @@ from marquee.llm.language_id import add_language, train_filters
 from marquee.llm.line_cleaning import clean_lines
 from marquee.llm.mixing import mix_sources
 from marquee.llm.ngram_model import score_texts
+from marquee.llm.private_data import KINDS, find_private
 from marquee.llm.quality_model import add_quality, train_quality
 from marquee.llm.secret_scan import add_secrets
 from marquee.llm.shards import assign_shards
@@ -87,3 +88,20 @@ def text_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = documents(spark, data_dir).select("doc_id", "text")
     scores = score_texts(docs, fold(F.col("doc_id"), 5) != 1)
     return scores.select("doc_id", (fold(F.col("doc_id"), 5) == 1).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of each document: counts by pattern, a digest of those spans, and all spans."""
+    spans, term = F.col("private"), KINDS.index("term")
+
+    def joined(spans: Column) -> Column:
+        names = F.array(*map(F.lit, KINDS))
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["rank"]), s["start"], s["end"])), ",")
+
+    def count(rank: int) -> Column:
+        return F.size(F.filter(spans, lambda s: s["rank"] == rank)).cast("long")
+
+    return find_private(documents(spark, data_dir)).select(
+        "doc_id", *(count(rank).alias(f"n_{kind}")
+                    for rank, kind in enumerate(KINDS) if rank != term),
+        F.sha2(joined(F.filter(spans, lambda s: s["rank"] != term)).cast("binary"), 256).alias("base_sha256"), joined(spans).alias("spans"))
