@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from marquee.llm.collocations import mine_collocations
 from marquee.llm.decontamination import find_passages
 from marquee.llm.jaccard_join import near_duplicates
 from marquee.llm.language_id import add_language, train_filters
@@ -105,3 +106,8 @@ def private_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", *(count(rank).alias(f"n_{kind}")
                     for rank, kind in enumerate(KINDS) if rank != term),
         F.sha2(joined(F.filter(spans, lambda s: s["rank"] != term)).cast("binary"), 256).alias("base_sha256"), joined(spans).alias("spans"))
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of each language."""
+    return mine_collocations(documents(spark, data_dir))
