@@ -127,7 +127,7 @@ def frequent_bitmap(docs: DataFrame, occurrences: int, least_count: int, most_wo
 
     summaries = docs.mapInArrow(summarise, "part long, keys binary, counts binary")
     bitmap = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
-    for part, bits in summaries.groupBy("part").applyInArrow(merge, "part long, bits binary").toLocalIterator():
+    for part, bits in summaries.groupBy("part").applyInArrow(merge, "part long, bits binary").collect():
         start = part << kept_bits - 3
         bitmap[start:start + len(bits)] = np.frombuffer(bits, np.uint8)
     return bitmap
