@@ -5,7 +5,8 @@ The command line and the tests use this catalogue.
 
 from __future__ import annotations
 
-from marquee.plans import approx, audits, bronze, catalogue, gold, history, refresh, reports, silver, trends
+from marquee.plans import (
+    approx, audits, backfill, bronze, catalogue, forecast, gold, history, levels, reach, refresh, reports, silver, title_matching, trends)
 from marquee.streaming import jobs as streams
 
 JOBS = {
@@ -57,6 +58,11 @@ JOBS = {
     "genre_trend_by_week": trends.build_genre_trend_by_week,
     "title_versions": trends.build_title_versions,
     "archive_restatement": trends.build_archive_restatement,
+    "popularity_forecast": forecast.build_popularity_forecast,
+    "ratings_as_of": backfill.build_ratings_as_of,
+    "fuzzy_title_links": title_matching.build_fuzzy_title_links,
+    "distinct_titles_by_range": reach.build_distinct_titles_by_range,
+    "popularity_breakpoints": levels.build_popularity_breakpoints,
     "snapshot_slice": reports.build_snapshot_slice,
     "refresh_status": reports.build_refresh_status,
     "available_dates": reports.build_available_dates,

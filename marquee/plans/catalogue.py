@@ -20,10 +20,16 @@ def title_basics_join(silver: DataFrame, basics: DataFrame) -> DataFrame:
     return left_join_optional(titles, wanted, "_id", "tconst", ["snapshot_date", "tmdb_id"]).drop("_id")
 
 
-def _comparable(title: Column) -> Column:
+def comparable(title: Column) -> Column:
     return F.lower(F.trim(title))
 
 
+def title_kind(title_type: Column) -> Column:
+    """The feed's media type for a catalogue title type; null for those that the feed doesn't carry."""
+    return (F.when(title_type.isin("movie", "tvMovie"), "movie")
+             .when(title_type.isin("tvSeries", "tvMiniSeries"), "tv"))
+
+
 def imdb_link_repair(silver: DataFrame, basics: DataFrame, ratings: DataFrame) -> DataFrame:
     """Catalogue matches, by title, year and kind, of titles that never had an IMDb id.
 
@@ -36,17 +42,15 @@ def imdb_link_repair(silver: DataFrame, basics: DataFrame, ratings: DataFrame) -
     unlinked = (per_title.filter(~F.col("_linked")).select("tmdb_id", "_last.*")
                 .filter(F.col("media_type").isin("movie", "tv")))
 
-    kind = (F.when(F.col("title_type").isin("movie", "tvMovie"), "movie")
-             .when(F.col("title_type").isin("tvSeries", "tvMiniSeries"), "tv"))
-    names = F.array_distinct(F.array(_comparable(F.col("primary_title")), _comparable(F.col("original_title"))))
-    by_name = (basics.select("tconst", kind.alias("media_type"), F.col("start_year").alias("_year"),
+    names = F.array_distinct(F.array(comparable(F.col("primary_title")), comparable(F.col("original_title"))))
+    by_name = (basics.select("tconst", title_kind(F.col("title_type")).alias("media_type"), F.col("start_year").alias("_year"),
                              F.explode(names).alias("_name"))
                .filter(F.col("_name") != "")
                .groupBy("media_type", "_year", "_name")
                .agg(F.count(F.lit(1)).alias("candidates"), F.min("tconst").alias("_tconst")))
     matched = materialize(
         unlinked.withColumn("_year", F.col("release_year").cast("string"))
-        .withColumn("_name", _comparable(F.col("title")))
+        .withColumn("_name", comparable(F.col("title")))
         .join(by_name, ["media_type", "_year", "_name"], "left")
         .select("tmdb_id", "title", "media_type", "release_year",
                 F.coalesce(F.col("candidates"), F.lit(0)).cast("bigint").alias("candidates"),
