@@ -5,7 +5,8 @@ One run covers the snapshot dates START to END, inclusive:
 1. Append to the four bronze tables, each partitioned by ingest date, what the
    dates START - 1 to END need, and set unusable landed payloads aside in the
    quarantine table. A fetch with a landing on those dates is read whole, since
-   the page stop rule spans midnight. Ratings drops are appended once.
+   the page stop rule spans midnight. Each ratings row is appended once, also one
+   that lands after the rest of its drop.
 2. Build silver for START - 1 to END from bronze (partition-pruned for the
    feeds; ratings are the newest ever).
 3. Check keys, then replace the silver dates START to END.
@@ -60,8 +61,7 @@ def land_bronze(spark: SparkSession, data_dir: str, warehouse: str, run_at=bronz
         trending, detail = (df.filter(needed(F.to_date("ingested_at"))) for df in (trending, detail))
     ratings = bronze.ratings_rows(spark, data_dir)
     if tables.path_exists(spark, f"{warehouse}/bronze_ratings"):
-        drops = read_bronze(spark, warehouse, "bronze_ratings").select("ingested_at").distinct()
-        ratings = ratings.join(drops, "ingested_at", "left_anti")
+        ratings = storage.not_stored(ratings, read_bronze(spark, warehouse, "bronze_ratings"))
     rows = {
         "bronze_trending": trending,
         "bronze_details": detail,
@@ -158,7 +158,8 @@ def resume_refresh(spark: SparkSession, data_dir: str, warehouse: str,
         return day.isin(missing)
     land_bronze(spark, data_dir, warehouse, run_at, needed)
     rebuilt = stored_silver(spark, warehouse, needed)
-    storage.check_keys(rebuilt, "silver_titles", schemas.KEYS["silver_titles"])
+    storage.replace_dates(spark, rebuilt, f"{warehouse}/silver_titles", schemas.SILVER_TITLES, missing,
+                          table_name="silver_titles", keys=schemas.KEYS["silver_titles"])
 
     snapshots = storage.read_dated(spark, path, schemas.SILVER_TITLES).unionByName(rebuilt)
     dates = {"silver_titles": missing}

@@ -19,8 +19,9 @@ from __future__ import annotations
 import contextlib
 import uuid
 from collections.abc import Iterable, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.functions.text import key_text
@@ -38,6 +39,13 @@ def append_partitioned(df: DataFrame, path: str, date_col: str, source_col: str)
        .hint("rebalance", F.col(date_col)).write.mode("append").partitionBy(date_col).parquet(path))
 
 
+def not_stored(df: DataFrame, stored: DataFrame) -> DataFrame:
+    """The rows of df that ``stored`` lacks; nulls are equal to each other."""
+    rows, known = df.alias("_new"), stored.alias("_stored")
+    same = [F.col(f"_new.{c}").eqNullSafe(F.col(f"_stored.{c}")) for c in df.columns]
+    return rows.join(known, reduce(Column.__and__, same), "left_anti")
+
+
 def key_violations(df: DataFrame, table_name: str, keys: Sequence[str],
                    nullable: Sequence[str] = ()) -> DataFrame:
     """Key values that occur more than once or have a null part, with their row counts.

@@ -5,7 +5,8 @@ import tempfile
 
 from compare import normalised_rows
 from marquee import schemas, storage
-from marquee.plans.refresh import REFRESHED_TABLES, daily_refresh
+from marquee.plans import bronze
+from marquee.plans.refresh import REFRESHED_TABLES, daily_refresh, read_bronze, resume_refresh
 
 
 def stored(spark, warehouse, start, end):
@@ -35,3 +36,31 @@ def test_range_run_equals_daily_runs_and_rerun_is_stable(spark, data_root):
         day += dt.timedelta(days=1)
     assert stored(spark, daily, start, end) == first
     assert any(first["trending_tracker"])
+
+
+def copied(spark, data_root, **changed):
+    """The smallest data folder with some of its tables changed."""
+    folder = tempfile.mkdtemp(prefix="marquee-landed-")
+    for name in ("trending_pages", "detail_responses", "title_basics", "title_ratings", "snapshot_archive"):
+        df = spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet")
+        changed.get(name, lambda df: df)(df).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_late_rows_of_a_ratings_drop_are_taken_once(spark, data_root):
+    day, warehouse = dt.date(2026, 10, 24), tempfile.mkdtemp(prefix="marquee-warehouse-")
+    part = copied(spark, data_root, title_ratings=lambda df: df.filter("crc32(tconst) % 2 = 0"))
+    for folder in (part, f"{data_root}/sf0.001", f"{data_root}/sf0.001"):
+        daily_refresh(spark, folder, warehouse, day, day).collect()
+    landed = bronze.ratings_rows(spark, f"{data_root}/sf0.001")
+    stored_rows = read_bronze(spark, warehouse, "bronze_ratings")
+    assert stored_rows.distinct().count() == landed.distinct().count() and stored_rows.count() == landed.count()
+    quarantine = spark.read.parquet(f"{warehouse}/landed_payload_quarantine")
+    assert quarantine.count() == quarantine.distinct().count() > 0
+
+
+def test_a_resumed_run_completes_the_stored_snapshot(spark, data_root):
+    warehouse = tempfile.mkdtemp(prefix="marquee-warehouse-")
+    rebuilt = {r.snapshot_date for r in resume_refresh(spark, f"{data_root}/sf0.001", warehouse).collect() if r.table_name == "silver_titles"}
+    snapshot = storage.read_dated(spark, f"{warehouse}/silver_titles", schemas.SILVER_TITLES)
+    assert rebuilt and {r[0] for r in snapshot.select("snapshot_date").distinct().collect()} == rebuilt
