@@ -19,6 +19,8 @@ from marquee.llm.words import slices
 
 ERROR_SHARE = 0.06
 LEAST_PIECE = 12
+# A shorter item has no room for edits; it may be an everyday word or phrase.
+SHORT_ITEM = 2 * LEAST_PIECE
 BLOCK_CHARS = 2_000_000
 
 
@@ -31,6 +33,11 @@ def error_budget(item: str) -> int:
     return max(0, min(int(len(item) * ERROR_SHARE), len(item) // LEAST_PIECE - 1))
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """True if a part of the text begins and ends between words."""
+    return not (text[max(0, start - 1):start + 1].isalnum() and start or text[end - 1:end + 1].isalnum() and end < len(text))
+
+
 class Passages:
     """A searchable block of test items."""
 
@@ -78,7 +85,7 @@ class Passages:
             for i, piece_end in places:
                 _, item, errors = self.items[i]
                 start = last + 1 - piece_end
-                if found.get(i, (1,))[0] == 0:
+                if found.get(i, (1,))[0] == 0 or len(item) < SHORT_ITEM and not stands_alone(text, start, last + 1):
                     continue
                 if start >= 0 and text.startswith(item, start):
                     found[i] = 0, start + len(item)
@@ -96,11 +103,14 @@ class Passages:
         return [(self.items[i][0], score, end) for i, (score, end) in sorted(found.items())]
 
 
-def item_blocks(benchmark: DataFrame) -> Iterator[list[tuple[int, str]]]:
-    """The test items in blocks of about ``BLOCK_CHARS`` characters, each small enough to send to all tasks."""
+def item_blocks(benchmark: DataFrame, least_chars: int = 1) -> Iterator[list[tuple[int, str]]]:
+    """The test items in blocks of about ``BLOCK_CHARS`` characters, each small enough to send to all tasks.
+
+    Items shorter than ``least_chars`` are left out.
+    """
     block, chars = [], 0
     for row in benchmark.select("item_id", "text").toLocalIterator():
-        if text := plain(row.text).strip():
+        if len(text := plain(row.text).strip()) >= least_chars:
             block.append((row.item_id, text))
             chars += len(text)
         if chars >= BLOCK_CHARS:
@@ -113,7 +123,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """One row per document and test item that it holds: doc_id, item_id, distance, end.
 
     An item may differ in ``ERROR_SHARE`` of its characters, in letter case and
-    in kinds of blanks. ``end`` is where its closest part ends in the document.
+    in kinds of blanks. One shorter than ``SHORT_ITEM`` must occur unchanged and
+    as whole words. ``end`` is where its closest part ends in the document.
     Null and empty texts hold nothing and occur in nothing.
     """
     found = None
@@ -135,8 +146,8 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose text holds no test item, unchanged."""
-    for block in item_blocks(benchmark):
+    """The rows of ``docs`` whose text holds no test item, unchanged. Items shorter than ``SHORT_ITEM`` prove no leak."""
+    for block in item_blocks(benchmark, SHORT_ITEM):
         items = docs.sparkSession.sparkContext.broadcast(block)
 
         def clean(batches, items=items):

@@ -25,7 +25,8 @@ SLOTS = 1 << 17
 MASK_BITS = 64
 MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 UNKNOWN = "und"
-LETTER = re.compile(r"[^\W\d_]")
+# Letters, and numerals such as ½ or ①, which the pattern can't tell from them.
+LETTERLIKE = re.compile(r"[^\W\d_]")
 # Bytes of letters stay (ASCII letters and all bytes of other characters); the rest become blanks.
 LETTER_BYTES = np.array([b if b >= 128 or chr(b).isalpha() else 32 for b in range(256)], np.uint8)
 
@@ -39,6 +40,10 @@ class LanguageFilters:
     chance: np.ndarray
 
 
+def has_letter(text: str | None) -> bool:
+    return any(found[0].isalpha() for found in LETTERLIKE.finditer(text or ""))
+
+
 def grams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams of all texts, as numbers, and the row of each; those across a blank are left out."""
     rows = [f" {t or ''} ".lower().encode() for t in texts]
@@ -110,7 +115,7 @@ def identify(texts: list[str | None], filters: LanguageFilters) -> tuple[list[st
         hits = np.bincount(row[(found >> np.uint64(at % MASK_BITS) & np.uint64(1)).astype(bool)], minlength=len(texts))
         shares[:, at] = (hits / np.maximum(total, 1) - chance) / (1 - chance)
     best, score = shares.argmax(1), shares.max(1).clip(0, 1)
-    known = np.array([bool(filters.languages and t and LETTER.search(t)) for t in texts], bool)
+    known = np.array([bool(filters.languages) and has_letter(t) for t in texts], bool)
     return [filters.languages[b] if k else UNKNOWN for b, k in zip(best, known)], np.where(known, score, 0.0)
 
 
@@ -128,6 +133,6 @@ def keep_lettered(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` whose text has a letter, the same that ``add_language`` gives a language if any was learned."""
     def run(batches):
         for batch in slices(batches, "text"):
-            yield batch.filter(pa.array([bool(t and LETTER.search(t)) for t in batch.column("text").to_pylist()], pa.bool_()))
+            yield batch.filter(pa.array([has_letter(t) for t in batch.column("text").to_pylist()], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)

@@ -13,6 +13,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -27,8 +28,8 @@ KINDS = ("assign", "access", "hex", "literal")
 
 STRING = r""""(?:[^"\\\n]|\\.)*+"|'(?:[^'\\\n]|\\.)*+'"""
 TERM = rf"(?:{STRING}|[A-Za-z_$][\w$.]*+)"
-# A type between name and value, as in ``key: str = "..."``, ``key: Optional[str] = "..."`` or ``key: &'static str = "..."``.
-TYPE = r"""(?::[ \t]*+(?:&(?:'\w++[ \t]++)?)?[\w.$]++(?:[\[<][\w.$,|?\[\]<> \t]{0,100}[\]>])?[?!]?(?:[ \t]*+\|[ \t]*+[\w.$]++)*+[ \t]*+(?==[^=>]))?"""
+# A type between name and value (up to 1,000 characters in its brackets), as in ``key: str = "..."``, ``key: Optional[str] = "..."`` or ``key: &'static str = "..."``.
+TYPE = r"""(?::[ \t]*+(?:&(?:'\w++[ \t]++)?)?[\w.$]++(?:[\[<][\w.$,|?\[\]<> \t]{0,1000}[\]>])?[?!]?(?:[ \t]*+\|[ \t]*+[\w.$]++)*+[ \t]*+(?==[^=>]))?"""
 PAIR = re.compile(rf"""(?<![\w$.-])([A-Za-z_$][\w$.-]*+)["']?\]?[ \t]*+{TYPE}(?::=|=>|[=:])[ \t]*+({TERM}(?:[ \t]*+\+[ \t]*+{TERM})*+)?""")
 BARE = re.compile(r"""(?![=:~>]|//)[^\s"'{}<>]++(?=[ \t\r]*+$|[ \t]++[#;])""", re.M)
 # Unquoted code: a call, a variable, or a dotted path of names.
@@ -38,15 +39,38 @@ PART = re.compile(TERM)
 SENSITIVE = {"password": 1.0, "passwd": 1.0, "passphrase": 1.0, "pwd": 0.9, "secret": 1.0, "token": 0.9, "apikey": 1.0,
              "privatekey": 1.0, "accesskey": 1.0, "credential": 0.9, "auth": 0.7, "signingkey": 0.9}
 LEAST_SCORE = 1.8
+# Characters beyond this number are counted in proportion only.
+MANY = 1e9
 
 
-def literal_score(name: str, value: str) -> float:
+@dataclass(frozen=True, slots=True)
+class Value:
+    """What a name holds: own literals, the values it was built from, and how often each character occurs in all of it."""
+
+    spans: list[tuple[int, int]]
+    parts: list[Value]
+    characters: dict[str, float]
+
+
+def combined(text: str, spans: list[tuple[int, int]], parts: list[Value]) -> Value:
+    """A value without its text, which may double with each line."""
+    characters: dict[str, float] = Counter(c for start, end in spans for c in text[start:end])
+    for part in parts:
+        for c, n in part.characters.items():
+            characters[c] = characters.get(c, 0) + n
+    if (length := sum(characters.values())) > MANY:
+        characters = {c: n / length * MANY for c, n in characters.items()}
+    return Value(spans, parts, characters)
+
+
+def literal_score(name: str, characters: dict[str, float]) -> float:
     """The name's weight times the bits per character of the value; 0 for short values, phrases and templates."""
     plain = re.sub(r"[^a-z]|author(?!i[sz])", "", name.lower())
     weight = max((w for word, w in SENSITIVE.items() if word in plain), default=0.0)
-    if not weight or len(value) < LEAST_VALUE or re.search(r"[\s{}<>]", value):
+    length = sum(characters.values())
+    if not weight or length < LEAST_VALUE or any(c.isspace() or c in "{}<>" for c in characters):
         return 0.0
-    return weight * -sum(n / len(value) * math.log2(n / len(value)) for n in Counter(value).values())
+    return weight * -sum(n / length * math.log2(n / length) for n in characters.values())
 
 
 def bare_literal(text: str, pair: re.Match) -> list[tuple[int, int]]:
@@ -60,20 +84,33 @@ def bare_literal(text: str, pair: re.Match) -> list[tuple[int, int]]:
 
 
 def assigned_literals(text: str) -> list[tuple[int, int]]:
-    """Spans of literals that reach a sensitive name, directly or through constants assigned before."""
-    constants: dict[str, list[tuple[int, int]]] = {}
-    found = set()
+    """Spans of literals that reach a sensitive name, directly or through constants assigned before.
+
+    Values keep links to those they are built from; each is followed once, so a
+    text that builds values from values takes no longer than another.
+    """
+    constants: dict[str, Value | None] = {}
+    secrets = []
     for pair in PAIR.finditer(text):
-        spans = []
+        spans, parts = [], []
         for part in PART.finditer(text, *pair.span(2)) if pair[2] else ():
             if part[0][0] in "\"'":
                 spans.append((part.start() + 1, part.end() - 1))
-            else:
-                spans += [s for s in constants.get(part[0].rpartition(".")[2], []) if s[1] <= pair.start()]
-        spans = spans or bare_literal(text, pair)
-        constants[pair[1].rpartition(".")[2]] = spans
-        if literal_score(pair[1], "".join(text[a:b] for a, b in spans)) >= LEAST_SCORE:
-            found.update(span for span in spans if span[0] < span[1])
+            elif (known := constants.get(part[0].rpartition(".")[2])) and all(end <= pair.start() for _, end in known.spans):
+                parts.append(known)
+        if not spans and not parts:
+            spans = bare_literal(text, pair)
+        value = combined(text, spans, parts) if spans or parts else None
+        constants[pair[1].rpartition(".")[2]] = value
+        if value and literal_score(pair[1], value.characters) >= LEAST_SCORE:
+            secrets.append(value)
+    found, seen, open_values = set(), set(), list(secrets)
+    while open_values:
+        value = open_values.pop()
+        if id(value) not in seen:
+            seen.add(id(value))
+            found.update(span for span in value.spans if span[0] < span[1])
+            open_values += value.parts
     return sorted(found)
 
 

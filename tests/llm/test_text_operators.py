@@ -2,6 +2,7 @@
 
 import math
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from marquee.llm.decontamination import Passages, drop_contaminated, find_passages
 from marquee.llm.jaccard_join import near_duplicates
-from marquee.llm.language_id import add_language, train_filters
+from marquee.llm.language_id import add_language, has_letter, train_filters
 from marquee.llm.ngram_model import score_texts
 from marquee.llm.quality_model import add_quality, train_quality
 from marquee.llm.secret_scan import add_secrets, find_secrets
@@ -184,3 +185,22 @@ def test_documents_of_token_files_across_blocks(spark, monkeypatch):
 def test_no_rows_give_no_rows(spark, docs):
     none = docs.limit(0)
     assert near_duplicates(none).count() == score_texts(none, F.lit(True)).count() == add_secrets(none).count() == 0
+
+
+def test_values_built_from_values_take_no_longer():
+    """Made-up source text whose constants double, or grow, with each line."""
+    start = time.monotonic()
+    assert find_secrets('s = "ab"\n' + "s = s + s\n" * 10_000) == []
+    assert len(find_secrets('q = "x8Kz-Lm3"\n' + 'q = q + "cd"\n' * 10_000 + "api_token = q\n")) == 10_001
+    assert time.monotonic() - start < 10
+
+
+def test_short_benchmark_items_match_whole_words_and_reject_nothing(spark):
+    items = spark.createDataFrame([(1, "cat"), (2, "a"), (3, BASE[:200])], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "concatenate"), (2, "The Cat, a pet"), (3, f"x {BASE}"), (4, "a")], SCHEMA)
+    assert sorted((r.doc_id, r.item_id) for r in find_passages(docs, items).collect()) == [(2, 1), (2, 2), (3, 3), (4, 2)]
+    assert sorted(r.doc_id for r in drop_contaminated(docs, items).collect()) == [1, 2, 4]
+
+
+def test_numerals_are_no_letters():
+    assert not any(map(has_letter, (None, "", "½ ² ① 12_3"))) and has_letter("① é")
