@@ -31,16 +31,17 @@ def unpack(packed: DataFrame, columns: list[str], *needed: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose text has a letter; only those without any are rejected, null texts among them.
+    """Documents whose text has a letter, each with a language: its own, or the one that the filters tell.
 
-    Every text with a letter is told to be in one of the languages that the
-    documents name. If they name none, or only ``und``, it stays all the same.
+    Only texts without any letter are rejected, null texts among them. If no
+    document names a language, or only ``und``, documents stay without one.
     """
     filters = train_filters(docs.filter(F.col("lang") != UNKNOWN))
     if not filters.languages:
         return keep_lettered(docs)
-    told = add_language(pack(docs, "text"), filters).filter(F.col("lang_pred") != UNKNOWN)
-    return unpack(told, docs.columns, "text")
+    told = add_language(pack(docs, "text", "lang"), filters).filter(F.col("lang_pred") != UNKNOWN)
+    named = F.coalesce(F.nullif("lang", F.lit(UNKNOWN)), "lang_pred")
+    return unpack(told.withColumn("lang", named), docs.columns, "text", "lang")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
