@@ -191,7 +191,7 @@ def test_values_built_from_values_take_no_longer():
     """Made-up source text whose constants double, or grow, with each line."""
     start = time.monotonic()
     assert find_secrets('s = "ab"\n' + "s = s + s\n" * 10_000) == []
-    assert len(find_secrets('q = "x8Kz-Lm3"\n' + 'q = q + "cd"\n' * 10_000 + "api_token = q\n")) == 10_001
+    assert len(find_secrets('q = "x8Kz-Lm3"\n' + 'q = q + "x8Kz-L"\n' * 10_000 + "api_token = q\n")) == 10_001
     assert time.monotonic() - start < 10
 
 
