@@ -63,6 +63,9 @@ JOBS = {
     "fuzzy_title_links": title_matching.build_fuzzy_title_links,
     "distinct_titles_by_range": reach.build_distinct_titles_by_range,
     "popularity_breakpoints": levels.build_popularity_breakpoints,
+    "catalog_reach": catalogue.build_catalog_reach,
+    "trending_survival": trends.build_trending_survival,
+    "metric_rollup": trends.build_metric_rollup,
     "snapshot_slice": reports.build_snapshot_slice,
     "refresh_status": reports.build_refresh_status,
     "available_dates": reports.build_available_dates,

@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marquee.operators.optional_key import left_join_optional
-from marquee.plans import bronze
+from marquee.plans import bronze, gold, history
 from marquee.plans import silver as silver_plans
 from marquee.sources import bulk
-from marquee.tables import title_basics
+from marquee.tables import snapshot_archive, title_basics
 from marquee.workspace import materialize
 
 
@@ -63,6 +63,23 @@ def imdb_link_repair(silver: DataFrame, basics: DataFrame, ratings: DataFrame) -
                         F.col("average_rating").alias("imdb_rating"), F.col("num_votes").alias("imdb_vote_count"))
 
 
+def catalog_reach(basics: DataFrame, newest_ratings: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Per title type and release decade: the catalogue's titles, the share that ever trended, and how both kinds are rated.
+
+    A start year that isn't a number of up to four digits gives a null decade.
+    """
+    seen = snapshots.select(F.col("imdb_id").alias("tconst")).filter("tconst IS NOT NULL").distinct().withColumn("_seen", F.lit(True))
+    year = F.when(F.col("start_year").rlike(r"^[0-9]{1,4}\z"), F.col("start_year")).cast("int")
+    titles = (basics.select("tconst", "title_type", (year - year % 10).alias("release_decade"))
+              .join(seen, "tconst", "left").join(newest_ratings.select("tconst", "average_rating"), "tconst", "left"))
+    trended = F.coalesce("_seen", F.lit(False))
+    return titles.groupBy("title_type", "release_decade").agg(
+        F.count("*").alias("titles"), F.count_if(trended).alias("trended"),
+        (F.count_if(trended) / F.count("*")).alias("share_trended"),
+        F.avg(F.when(trended, F.col("average_rating"))).alias("rating_trended"),
+        F.avg(F.when(~trended, F.col("average_rating"))).alias("rating_rest"))
+
+
 # From landed tables.
 
 def build_title_basics_join(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +91,9 @@ def build_imdb_link_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return imdb_link_repair(silver_plans.silver_from_landed(spark, data_dir),
                             bulk.title_basics_scan(title_basics(spark, data_dir)),
                             bronze.ratings_rows(spark, data_dir))
+
+
+def build_catalog_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    snapshots = history.history_merge(gold.silver_materialized(spark, data_dir), snapshot_archive(spark, data_dir))
+    return catalog_reach(bulk.title_basics_scan(title_basics(spark, data_dir)),
+                         silver_plans.latest_ratings(bronze.ratings_rows(spark, data_dir)), snapshots)

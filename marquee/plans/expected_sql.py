@@ -590,6 +590,49 @@ SELECT w.d AS snapshot_date, w.t AS table_name, coalesce(c.n, 0) AS row_count,
 FROM wanted w LEFT JOIN counts c ON c.snapshot_date = w.d AND c.t = w.t LEFT JOIN per_day p ON p.snapshot_date = w.d""",
                           details=True)
 
+RATINGS_AS_OF_SQL = _with("""
+SELECT s.* REPLACE (r.average_rating AS imdb_rating, r.num_votes AS imdb_vote_count), r.ingested_at AS rating_landed_at
+FROM silver s LEFT JOIN LATERAL (
+  SELECT * FROM br WHERE br.tconst = s.imdb_id AND CAST(br.ingested_at AS DATE) <= s.snapshot_date
+  ORDER BY br.ingested_at DESC, br.average_rating NULLS LAST, br.num_votes NULLS LAST LIMIT 1) r ON true""", details=True)
+CATALOG_REACH_SQL = _with(_HISTORY + ", basics AS (" + TITLE_BASICS_SCAN_SQL + """),
+titles AS (
+  SELECT b.title_type, b.tconst IN (SELECT imdb_id FROM history WHERE imdb_id IS NOT NULL) AS seen, lr.average_rating,
+         CASE WHEN regexp_full_match(b.start_year, '[0-9]{1,4}') THEN CAST(b.start_year AS INTEGER) // 10 * 10 END AS decade
+  FROM basics b LEFT JOIN lr USING (tconst))
+SELECT title_type, decade AS release_decade, count(*) AS titles, count(*) FILTER (seen) AS trended,
+       count(*) FILTER (seen) / count(*) AS share_trended, avg(average_rating) FILTER (seen) AS rating_trended,
+       avg(average_rating) FILTER (NOT seen) AS rating_rest
+FROM titles GROUP BY ALL""", details=True)
+TRENDING_SURVIVAL_SQL = _with(_HISTORY + """,
+numbered AS (
+  SELECT tmdb_id, media_type, dense_rank() OVER (ORDER BY snapshot_date) AS day FROM history),
+marked AS (SELECT *, day - row_number() OVER (PARTITION BY tmdb_id ORDER BY day) AS run FROM numbered),
+runs AS (
+  SELECT arg_min(coalesce(media_type, '(null)'), day) AS media_type, count(*) AS length, max(day) = (SELECT max(day) FROM numbered) AS still
+  FROM marked GROUP BY tmdb_id, run HAVING min(day) > 1),
+grid AS (SELECT media_type, unnest(range(1, max(length) + 1)) AS days FROM runs GROUP BY media_type),
+counts AS (
+  SELECT g.media_type, g.days, count(*) FILTER (r.length >= g.days) AS at_risk,
+         count(*) FILTER (r.length = g.days AND NOT r.still) AS ended
+  FROM grid g JOIN runs r USING (media_type) GROUP BY ALL)
+SELECT nullif(media_type, '(null)') AS media_type, CAST(days AS INTEGER) AS days, at_risk, ended,
+       (SELECT product(1 - e.ended / e.at_risk) FROM counts e WHERE e.media_type = c.media_type AND e.days <= c.days) AS share_remaining
+FROM counts c""", details=True)
+METRIC_ROLLUP_SQL = _with(_HISTORY + """,
+members AS (
+  SELECT *, 'genre' AS dimension, trim(unnest(string_split(genres, '|'))) AS value FROM history
+  UNION ALL SELECT *, 'network', trim(unnest(string_split(networks, '|'))) FROM history WHERE media_type = 'tv'
+  UNION ALL SELECT *, 'decade', CAST(release_year // 10 * 10 AS VARCHAR) FROM history WHERE release_year BETWEEN 1950 AND 2025),
+periods AS (
+  SELECT *, 'day' AS level, snapshot_date AS period_start FROM members
+  UNION ALL SELECT *, 'week', CAST(date_trunc('week', snapshot_date) AS DATE) FROM members
+  UNION ALL SELECT *, 'all', NULL FROM members)
+SELECT dimension, value, level, period_start, count(*) AS occurrences, avg(popularity) AS avg_popularity, avg(imdb_rating) AS avg_imdb_rating,
+       CASE WHEN sum(coalesce(imdb_vote_count, 0)) > 0
+            THEN sum(coalesce(imdb_rating, 0) * coalesce(imdb_vote_count, 0)) / sum(coalesce(imdb_vote_count, 0)) END AS weighted_imdb_rating
+FROM periods WHERE value <> '' GROUP BY ALL HAVING count(*) >= 3""", details=True)
+
 
 def by_query() -> dict[str, str]:
     """Statements keyed by the query they state."""

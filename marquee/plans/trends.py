@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from marquee import schemas, tables
 from marquee.operators.tags import explode_tags
 from marquee.plans import gold, history
+from marquee.workspace import materialize
 
 TEXT_ATTRIBUTES = ("media_type", "imdb_id", "title", "genres", "networks")
 ATTRIBUTES = ("media_type", "imdb_id", "title", "release_year", "runtime_minutes", "genres", "networks")
@@ -73,6 +74,64 @@ def archive_restatement(archive: DataFrame, new: DataFrame) -> DataFrame:
     return compared.select(*keys, change.alias("change"), "changed_columns").filter("change IS NOT NULL")
 
 
+def trending_survival(snapshots: DataFrame) -> DataFrame:
+    """Per media type and number of days: the runs in the feed that lasted so long, those that ended, and the share that goes on.
+
+    A run is a title's stay over successive days of the feed, whatever days the
+    feed itself lacks. Runs from the first day on are left out, since their start
+    is unknown; runs up to the last day count as not over (Kaplan-Meier).
+    """
+    # Calendar days only.
+    dates = sorted(row[0] for row in history.dates_of(snapshots).collect())
+    days = snapshots.sparkSession.createDataFrame(list(enumerate(dates)), "day int, snapshot_date date")
+    by_day = Window.partitionBy("tmdb_id").orderBy("day")
+    runs = (snapshots.select("snapshot_date", "tmdb_id", "media_type").join(F.broadcast(days), "snapshot_date")
+            .withColumn("_run", F.col("day") - F.row_number().over(by_day))
+            .groupBy("tmdb_id", "_run").agg(F.min_by("media_type", "day").alias("media_type"), F.min("day").alias("first"),
+                                            F.count("*").alias("length"), F.max(F.col("day") == len(dates) - 1).alias("open"))
+            .filter("first > 0"))
+    lengths = runs.groupBy("media_type", "length").agg(F.count("*").alias("runs"), F.count_if(~F.col("open")).alias("over"))
+    counts = (lengths.select("*", F.explode(F.sequence(F.lit(1), F.col("length").cast("int"))).alias("days"))
+              .groupBy("media_type", "days").agg(
+                  F.sum("runs").alias("at_risk"),
+                  F.sum(F.when(F.col("days") == F.col("length"), F.col("over")).otherwise(0)).alias("ended")))
+    so_far = Window.partitionBy("media_type").orderBy("days")
+    return counts.withColumn("share_remaining", F.product(1 - F.col("ended") / F.col("at_risk")).over(so_far))
+
+
+def metric_rollup(snapshots: DataFrame, min_titles: int = gold.MIN_TITLES) -> DataFrame:
+    """Genres, networks and release decades per day, per ISO week and over all days, in one pass.
+
+    ``level`` is day, week or all, and ``period_start`` its first day (null for
+    all). A title counts once for each day and tag (``occurrences``); ratings are
+    plain means and, weighted by votes, as in the genre metric. Networks are those
+    of shows. Groups with fewer than ``min_titles`` occurrences are left out.
+    """
+    def tags(kind: str, column: str) -> Column:
+        names = F.transform(F.split(F.coalesce(column, F.lit("")), "[|]"), F.trim)
+        return F.transform(F.filter(names, lambda name: name != ""), lambda name: F.struct(F.lit(kind).alias("dimension"), name.alias("value")))
+
+    year = F.col("release_year")
+    decade = F.struct(F.lit("decade").alias("dimension"), (year - F.pmod(year, F.lit(10))).cast("string").alias("value"))
+    none = F.array().cast("array<struct<dimension:string,value:string>>")
+    members = F.concat(
+        tags("genre", "genres"),
+        F.when(F.col("media_type") == "tv", tags("network", "networks")).otherwise(none),
+        F.when(year.between(gold.MIN_YEAR, gold.MAX_YEAR), F.array(decade)).otherwise(none))
+    votes = F.coalesce("imdb_vote_count", F.lit(0))
+    rows = (snapshots.select("snapshot_date", F.date_trunc("week", "snapshot_date").cast("date").alias("week"), "popularity", "imdb_rating",
+                             votes.alias("votes"), (F.coalesce("imdb_rating", F.lit(0.0)) * votes).alias("weighted"), F.explode(members).alias("member"))
+            .select("*", "member.*"))
+    group = [F.col("dimension"), F.col("value")]
+    totals = rows.groupingSets([[*group, F.col("snapshot_date")], [*group, F.col("week")], group], *group, F.col("snapshot_date"), F.col("week")).agg(
+        F.count("*").alias("occurrences"), F.avg("popularity").alias("avg_popularity"), F.avg("imdb_rating").alias("avg_imdb_rating"),
+        F.sum("weighted").alias("_weighted"), F.sum("votes").alias("_votes"))
+    level = F.when(F.col("snapshot_date").isNotNull(), "day").when(F.col("week").isNotNull(), "week").otherwise("all")
+    return totals.filter(F.col("occurrences") >= min_titles).select(
+        "dimension", "value", level.alias("level"), F.coalesce("snapshot_date", "week").alias("period_start"), "occurrences",
+        "avg_popularity", "avg_imdb_rating", F.when(F.col("_votes") > 0, F.col("_weighted") / F.col("_votes")).alias("weighted_imdb_rating"))
+
+
 # From landed tables.
 
 def full_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,3 +148,11 @@ def build_title_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_archive_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return archive_restatement(tables.snapshot_archive(spark, data_dir), gold.silver_materialized(spark, data_dir))
+
+
+def build_trending_survival(spark: SparkSession, data_dir: str) -> DataFrame:
+    return trending_survival(materialize(full_history(spark, data_dir)))
+
+
+def build_metric_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metric_rollup(full_history(spark, data_dir))

@@ -7,7 +7,7 @@ from marquee.jobs import JOBS
 STREAMS = {"trending_stream_bronze", "trending_stream_tracker", "details_stream_bronze", "ingest_day_counts_stream"}
 # Queries that store tables first: their plans are reads of what they wrote.
 STORING = {"snapshot_replace", "history_merge_export", "gold_summary", "daily_refresh", "snapshot_slice",
-           "landed_payload_quarantine"}
+           "landed_payload_quarantine", "silver_titles", "resume_refresh", "ratings_as_of", "distinct_titles_by_range"}
 
 
 def plan_of(df) -> str:
