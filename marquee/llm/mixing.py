@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marquee.llm.words import word_count
+from marquee.llm.words import unpacked, word_count
 from marquee.workspace import materialize
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -99,15 +99,13 @@ def mix_sources(docs: DataFrame, weight: Column | None = None) -> DataFrame:
     ``text_weight``. Null texts have size 0, null sources form a source of their
     own, rows equal in id and text are taken together.
     """
-    size = word_count(F.col("text"))
+    needed = ("doc_id", "text", "source")
     quality = text_weight(F.col("text")) if weight is None else weight
-    added = {"size", "source_size", "target", "copies", "taken", "_size", "_key"}
-    kept = [c for c in docs.columns if c not in added]
-    keyed = docs.select(*kept, size.alias("_size"),
-                        sampling_key(quality, F.col("doc_id"), F.crc32(F.col("text").cast("binary"))).alias("_key"))
-    sized = materialize(keyed.select("source", F.col("_size").alias("size"), F.col("_key").alias("key")))
-    plan = materialize(sampling_plan(sized)).withColumnRenamed("source", "_source")
-    copies = F.col("epochs") + F.when(F.col("_key") <= F.col("cutoff"), 1).otherwise(0)
+    kept = [c for c in docs.columns if c not in {"size", "source_size", "target", "copies", "taken"}]
+    rest = F.struct(F.lit(0).alias("_"), *(c for c in kept if c not in needed)).alias("_rest")
+    keyed = docs.select(*needed, rest, word_count(F.col("text")).alias("size"),
+                        sampling_key(quality, F.col("doc_id"), F.crc32(F.col("text").cast("binary"))).alias("key"))
+    plan = materialize(sampling_plan(materialize(keyed.select("source", "size", "key")))).withColumnRenamed("source", "_source")
+    copies = F.col("epochs") + F.when(F.col("key") <= F.col("cutoff"), 1).otherwise(0)
     return (keyed.join(plan, F.col("source").eqNullSafe(F.col("_source")))
-            .select(*kept, F.col("_size").alias("size"), "source_size", "target",
-                    copies.alias("copies"), (F.col("_size") * copies).alias("taken")))
+            .select(*unpacked(kept, *needed), "size", "source_size", "target", copies.alias("copies"), (F.col("size") * copies).alias("taken")))

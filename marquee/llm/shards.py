@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from marquee.llm.words import unpacked
+
 # Nearly every key is done after this many jumps; the rest go on in a second, longer loop.
 FIRST_JUMPS = 48
 
@@ -49,20 +51,22 @@ def assign_shards(docs: DataFrame, shards: int, key: str = "doc_id", text: str =
     starting after the rows of the earlier groups, so no task holds a shard.
     """
     added = {
-        "size": F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 8,
-        "text_crc32": F.crc32(F.coalesce(F.col(text), F.lit("")).cast("binary")),
+        "size": F.coalesce(F.octet_length("_text"), F.lit(0)).cast("long") + 8,
+        "text_crc32": F.crc32(F.coalesce(F.col("_text"), F.lit("")).cast("binary")),
         "law": F.lit("key"),
-        "shard": jump_shard(F.col(key), shards),
-        "grown_shard": jump_shard(F.col(key), shards + 1),
+        "shard": jump_shard(F.col("_key"), shards),
+        "grown_shard": jump_shard(F.col("_key"), shards + 1),
     }
-    kept = [F.col(c) for c in docs.columns if c not in {*added, "slot"}]
-    placed = docs.select(*kept, *(c.alias(name) for name, c in added.items())).withColumn(
-        "_group", F.pmod(F.xxhash64(key, "text_crc32", "size"), F.lit(groups_per_shard)))
+    kept = [c for c in docs.columns if c not in {*added, "slot"}]
+    # The key and the text may be columns that are replaced.
+    packed = docs.select(*(F.col(c).alias(alias) for alias, c in (("_key", key), ("_text", text))), F.struct(F.lit(0).alias("_"), *kept).alias("_rest"))
+    placed = packed.select("_key", "_rest", *(c.alias(name) for name, c in added.items())).withColumn(
+        "_group", F.pmod(F.xxhash64("_key", "text_crc32", "size"), F.lit(groups_per_shard)))
     earlier = Window.partitionBy("shard").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     starts = (placed.groupBy("shard", "_group").agg(F.count("*").alias("_rows"))
               .select("shard", "_group", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start")))
-    within = Window.partitionBy("shard", "_group").orderBy(key, "text_crc32", "size")
+    within = Window.partitionBy("shard", "_group").orderBy("_key", "text_crc32", "size")
     return (placed.withColumn("_place", F.row_number().over(within) - 1)
             .join(starts, ["shard", "_group"])
             .withColumn("slot", (F.col("_start") + F.col("_place")).cast("long"))
-            .select(*kept, "size", "text_crc32", "law", "shard", "slot", "grown_shard"))
+            .select(*unpacked(kept), "size", "text_crc32", "law", "shard", "slot", "grown_shard"))

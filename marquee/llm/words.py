@@ -53,6 +53,16 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 8 <<
             yield batch.slice(start, stop - start)
 
 
+def pack(docs: DataFrame, *needed: str) -> DataFrame:
+    """The columns that an operator needs, and all others in one struct, safe from columns that it adds."""
+    return docs.select(*needed, F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c not in needed)).alias("_rest"))
+
+
+def unpacked(columns: list[str], *needed: str) -> list[Column]:
+    """Columns of the table that was packed."""
+    return [F.col(c) if c in needed else F.col("_rest")[c].alias(c) for c in columns]
+
+
 def add_columns(docs: DataFrame, fields: str, describe: Callable[[pa.RecordBatch], list]) -> DataFrame:
     """Every row of ``docs`` with further columns that ``describe`` derives from batches having ``text``.
 

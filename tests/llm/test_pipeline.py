@@ -58,3 +58,13 @@ def test_whole_run_on_odd_rows_and_on_none(spark, docs, tmp_path):
     assert {r.text for r in out.collect()} == {PROSE, PROSE[::-1]}
     docs.limit(0).write.mode("overwrite").parquet(f"{tmp_path}/documents.parquet")
     assert pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_columns_named_like_internal_ones_come_back_unchanged(spark, tmp_path):
+    names = ("epochs", "cutoff", "_source", "_group", "_place", "_start", "_key", "_rest", "_text", "key")
+    docs = spark.createDataFrame([(i, f"the {i} words of text number {i} end here", "en", f"s{i % 2}") for i in range(8)], "doc_id long, text string, lang string, source string")
+    docs = docs.select("*", *(F.concat(F.lit(name), F.col("doc_id").cast("string")).alias(name) for name in names))
+    spark.createDataFrame([(1, "nothing like it anywhere in these texts")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    for stage, run in pipeline.STAGES:
+        rows = run(spark, docs, str(tmp_path)).collect()
+        assert rows and all(row[name] == f"{name}{row.doc_id}" for row in rows for name in names), stage
