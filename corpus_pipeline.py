@@ -16,20 +16,11 @@ from marquee.llm.language_id import UNKNOWN, add_language, keep_lettered, train_
 from marquee.llm.mixing import mix_sources
 from marquee.llm.queries import SHARDS, documents
 from marquee.llm.shards import assign_shards
+from marquee.llm.words import pack, unpacked
 from marquee.tables import table_path
 from marquee.workspace import materialize
 
 
-def pack(docs: DataFrame, *needed: str) -> DataFrame:
-    """The columns that an operator needs, and all others in one struct, safe from columns that it adds."""
-    return docs.select(*needed, F.struct(F.lit(0).alias("_"), *(c for c in docs.columns if c not in needed)).alias("_rest"))
-
-
-def unpack(packed: DataFrame, columns: list[str], *needed: str) -> DataFrame:
-    """The columns of the table that was packed."""
-    return packed.select(*(F.col(c) if c in needed else F.col("_rest")[c].alias(c) for c in columns))
-
-
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose text has a letter, each with a language: its own, or the one that the filters tell.
 
@@ -41,7 +32,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
         return keep_lettered(docs)
     told = add_language(pack(docs, "text", "lang"), filters).filter(F.col("lang_pred") != UNKNOWN)
     named = F.coalesce(F.nullif("lang", F.lit(UNKNOWN)), "lang_pred")
-    return unpack(told.withColumn("lang", named), docs.columns, "text", "lang")
+    return told.withColumn("lang", named).select(unpacked(docs.columns, "text", "lang"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -54,7 +45,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str)
                    F.md5(F.coalesce("text", F.lit("")).cast("binary")).alias("digest"))
     groups = near_duplicates(docs.select(key.alias("doc_id"), "text"))
     first = groups.filter("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return docs.withColumn("_key", key).join(first, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns)
+    kept = pack(docs, "doc_id", "text").withColumn("_key", key).join(first, "_key", "left_semi").dropDuplicates(["_key"])
+    return kept.select(unpacked(docs.columns, "doc_id", "text"))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -66,7 +58,7 @@ def mix_to_targets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Each document as often as the mix takes it: a row per copy."""
     needed = ("doc_id", "text", "source")
     copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return unpack(mix_sources(pack(docs, *needed)).withColumn("_copy", copies), docs.columns, *needed)
+    return mix_sources(pack(docs, *needed)).withColumn("_copy", copies).select(unpacked(docs.columns, *needed))
 
 
 def deal_into_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
