@@ -56,9 +56,11 @@ def with_repeated_words(rows: DataFrame) -> DataFrame:
     64-bit hash of its words. In texts with equal windows, each window's place
     replaces the low bits of its hash, as many as the text's length needs: sorted
     as plain numbers, equal windows stand side by side. Their places, back in
-    text order, cover stretches of words whose lengths are summed.
+    text order, cover stretches of words whose lengths are summed. The few that
+    stand side by side are sorted once more by their whole hash, since in a text
+    of millions of words the high bits of different windows can agree.
     """
-    hashes, windows, ordered, low = (F.col(c) for c in ("_hashes", "_windows", "_ordered", "_low"))
+    hashes, windows, ordered, low, alike = (F.col(c) for c in ("_hashes", "_windows", "_ordered", "_low", "_alike"))
 
     def window(word: Column, at: Column) -> Column:
         return F.xxhash64(word, *(F.get(hashes, at + i) for i in range(1, WINDOW)))
@@ -68,6 +70,10 @@ def with_repeated_words(rows: DataFrame) -> DataFrame:
         return F.coalesce(following, F.lit(False)) | F.coalesce(
             (rank > 0) & entry.bitwiseXOR(F.get(ordered, rank - 1)).between(0, low), F.lit(False))
 
+    def equal(entry: Column, rank: Column) -> Column:
+        return ((entry["hash"] == F.get(alike, rank + 1)["hash"]).eqNullSafe(True)
+                | ((rank > 0) & (entry["hash"] == F.get(alike, rank - 1)["hash"])).eqNullSafe(True))
+
     def cover(state: Column, place: Column) -> Column:
         end = place + WINDOW
         return F.struct(end.alias("end"), (state["words"] + end - F.greatest(place, state["end"])).alias("words"))
@@ -80,9 +86,12 @@ def with_repeated_words(rows: DataFrame) -> DataFrame:
             .withColumn("_ordered", F.when(
                 F.size(F.array_distinct(windows)) < F.size(windows),
                 F.sort_array(F.transform(windows, lambda h, at: h.bitwiseAND(F.bitwise_not(low)).bitwiseOR(at)))))
-            .withColumn("_places", F.sort_array(F.transform(F.filter(ordered, beside), lambda e: e.bitwiseAND(low))))
+            .withColumn("_places", F.transform(F.filter(ordered, beside), lambda e: e.bitwiseAND(low)))
+            .withColumn("_alike", F.sort_array(F.transform("_places", lambda at: F.struct(
+                F.get(windows, at.cast("int")).alias("hash"), at.alias("place")))))
+            .withColumn("_places", F.sort_array(F.transform(F.filter(alike, equal), lambda e: e["place"])))
             .withColumn("n_repeat_words", F.coalesce(F.aggregate("_places", none, cover)["words"], F.lit(0)))
-            .drop("_hashes", "_windows", "_low", "_ordered", "_places"))
+            .drop("_hashes", "_windows", "_low", "_ordered", "_places", "_alike"))
 
 
 def clean_lines(docs: DataFrame) -> DataFrame:

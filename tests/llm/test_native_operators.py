@@ -54,6 +54,15 @@ def test_line_counts_equal_plain_python(docs):
     assert seen[6] == 3 and sum(seen.values()) == len(TEXTS) * 3 + 2
 
 
+def test_repeated_words_of_a_very_long_text_are_exact(spark):
+    """Among so many different windows, some agree in the bits of their hashes that are sorted first."""
+    numbers = F.transform(F.sequence(F.lit(1), F.lit(4_200_000)), lambda i: F.hex(i))
+    once_again = F.array(*(F.hex(F.lit(i)) for i in range(70, 75)))
+    text = F.array_join(F.concat(numbers, once_again), " ")
+    rows = clean_lines(spark.range(1).select(F.col("id").alias("doc_id"), text.alias("text"))).select("n_words", "n_repeat_words").collect()
+    assert rows == [(4_200_005, 10)]
+
+
 def test_cleaning_drops_furniture_and_keeps_prose(spark):
     mixed = f"Home | About | Contact\n{PROSE}\nLicensed under some licence."
     furniture = "Home | News | Sport | Weather | Login | Help\nAll rights reserved, every one of them, since 2020"

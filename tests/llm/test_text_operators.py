@@ -14,7 +14,7 @@ from marquee.llm.language_id import add_language, has_letter, train_filters
 from marquee.llm.ngram_model import score_texts
 from marquee.llm.quality_model import add_quality, train_quality
 from marquee.llm.secret_scan import add_secrets, find_secrets
-from marquee.llm.token_counts import document_tokens
+from marquee.llm.token_counts import document_tokens, list_token_files
 
 SCHEMA = "doc_id long, text string"
 DRAW = random.Random(5)
@@ -172,14 +172,23 @@ def test_items_without_their_head_or_with_repeated_openings_are_found():
         assert passages.search("".join(text)) == ([(1, score, end)] if score <= 4 else [])
 
 
-def test_documents_of_token_files_across_blocks(spark, monkeypatch):
-    monkeypatch.setattr("marquee.llm.token_counts.BLOCK_BYTES", 8)
-    lengths = {"a": [3, 0, 11, 1], "b": [], "c": [9]}
-    files = [(name, b"".join(b"\x01\x00" * n + b"\x09\x00" for n in sizes)) for name, sizes in lengths.items()]
-    files += [("open", b"\x01\x00\x09\x00" + b"\x02\x00" * 6), ("null", None)]
-    rows = document_tokens(spark.createDataFrame(files, "path string, content binary"), 9).orderBy("path", "document").collect()
-    assert [(r.path, r.document, r.n_tokens, r.ended) for r in rows] == [
-        ("a", 0, 3, True), ("a", 1, 0, True), ("a", 2, 11, True), ("a", 3, 1, True), ("c", 0, 9, True), ("open", 0, 1, True), ("open", 1, 6, False)]
+@pytest.mark.parametrize("block_bytes", [8, 64, 1 << 20])
+def test_documents_of_token_files_across_byte_ranges(spark, tmp_path, block_bytes):
+    lengths = {"a 1%": [3, 0, 11, 1], "b": [], "c": [9], "long": [0, 1, 4999, 2, 0]}
+    for name, sizes in lengths.items():
+        (tmp_path / name).write_bytes(b"".join(b"\x01\x00" * n + b"\x09\x00" for n in sizes))
+    (tmp_path / "open").write_bytes(b"\x01\x00\x09\x00" + b"\x02\x00" * 6)
+    files = list_token_files(spark, str(tmp_path))
+    rows = document_tokens(files, 9, block_bytes=block_bytes).orderBy("path", "document").collect()
+    expected = [(name, i, sum(sizes[:i]) + i, n, True) for name, sizes in lengths.items() for i, n in enumerate(sizes)]
+    assert [(r.path.rsplit("/", 1)[1], r.document, r.start, r.n_tokens, r.ended) for r in rows] == [
+        *expected, ("open", 0, 0, 1, True), ("open", 1, 2, 6, False)]
+
+
+def test_bytes_short_of_a_token_are_an_error(spark, tmp_path):
+    (tmp_path / "cut").write_bytes(b"\x01\x00\x09")
+    with pytest.raises(Exception, match="buffer size must be a multiple"):
+        document_tokens(list_token_files(spark, str(tmp_path)), 9).collect()
 
 
 def test_no_rows_give_no_rows(spark, docs):
