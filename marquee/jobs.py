@@ -6,7 +6,7 @@ The command line and the tests use this catalogue.
 from __future__ import annotations
 
 from marquee.plans import (
-    approx, audits, backfill, bronze, catalogue, forecast, gold, history, levels, reach, refresh, reports, silver, title_matching, trends)
+    approx, audits, backfill, bronze, catalogue, forecast, gold, history, levels, reach, refresh, reports, silver, title_matching, trajectories, trends)
 from marquee.streaming import jobs as streams
 
 JOBS = {
@@ -63,6 +63,7 @@ JOBS = {
     "fuzzy_title_links": title_matching.build_fuzzy_title_links,
     "distinct_titles_by_range": reach.build_distinct_titles_by_range,
     "popularity_breakpoints": levels.build_popularity_breakpoints,
+    "similar_trajectories": trajectories.build_similar_trajectories,
     "catalog_reach": catalogue.build_catalog_reach,
     "trending_survival": trends.build_trending_survival,
     "metric_rollup": trends.build_metric_rollup,

@@ -633,6 +633,22 @@ SELECT dimension, value, level, period_start, count(*) AS occurrences, avg(popul
             THEN sum(coalesce(imdb_rating, 0) * coalesce(imdb_vote_count, 0)) / sum(coalesce(imdb_vote_count, 0)) END AS weighted_imdb_rating
 FROM periods WHERE value <> '' GROUP BY ALL HAVING count(*) >= 3""", details=True)
 
+SIMILAR_TRAJECTORIES_SQL = _with(_HISTORY + """,
+titles AS (SELECT tmdb_id FROM history GROUP BY tmdb_id HAVING count(DISTINCT snapshot_date) >= 7),
+grid AS (SELECT * FROM titles CROSS JOIN (SELECT DISTINCT snapshot_date FROM history)),
+series AS (
+  SELECT g.tmdb_id, g.snapshot_date, CASE WHEN isfinite(h.popularity) THEN h.popularity ELSE 0 END AS value
+  FROM grid g LEFT JOIN history h USING (tmdb_id, snapshot_date)),
+centred AS (
+  SELECT tmdb_id, snapshot_date, value - avg(value) OVER (PARTITION BY tmdb_id) AS value FROM series
+  QUALIFY min(value) OVER (PARTITION BY tmdb_id) < max(value) OVER (PARTITION BY tmdb_id)),
+curves AS (SELECT tmdb_id, list(value ORDER BY snapshot_date) AS curve FROM centred GROUP BY tmdb_id),
+pairs AS (
+  SELECT a.tmdb_id, b.tmdb_id AS neighbour_id, round(list_cosine_similarity(a.curve, b.curve), 12) AS similarity
+  FROM curves a JOIN curves b ON a.tmdb_id <> b.tmdb_id)
+SELECT *, CAST(row_number() OVER (PARTITION BY tmdb_id ORDER BY similarity DESC, neighbour_id) AS INTEGER) AS rank
+FROM pairs WHERE similarity > 0 QUALIFY rank <= 10""", details=True)
+
 
 def by_query() -> dict[str, str]:
     """Statements keyed by the query they state."""
