@@ -4,6 +4,7 @@
     python -m marquee run trending_tracker --data /path/to/landed [--show 20] [--out /path/out.parquet]
     python -m marquee refresh --data /path/to/landed --warehouse /path/to/warehouse [--start 2026-10-01 --end 2026-10-07]
     python -m marquee resume --data /path/to/landed --warehouse /path/to/warehouse
+    python -m marquee land --data /path/to/landed --pages /path/to/new_pages.parquet --responses /path/to/new_responses.parquet
 """
 
 from __future__ import annotations
@@ -31,7 +32,10 @@ def main(argv=None) -> None:
         p.add_argument("--warehouse", required=True)
     refresh.add_argument("--start", type=dt.date.fromisoformat)
     refresh.add_argument("--end", type=dt.date.fromisoformat)
-    for p in (run, refresh, resume):
+    land = sub.add_parser("land")
+    for option in ("--data", "--pages", "--responses"):
+        land.add_argument(option, required=True)
+    for p in (run, refresh, resume, land):
         p.add_argument("--master")
     args = parser.parse_args(argv)
 
@@ -46,6 +50,9 @@ def main(argv=None) -> None:
             df.write.mode("errorifexists").parquet(args.out)
         else:
             df.show(args.show, truncate=False)
+    elif args.command == "land":
+        from marquee.sources.dated_feed import TABLES, land_feed
+        land_feed(*(spark.read.schema(schema).parquet(path) for schema, path in zip(TABLES.values(), (args.pages, args.responses))), args.data)
     else:
         from marquee.plans.refresh import daily_refresh, resume_refresh
         if args.command == "refresh":

@@ -5,8 +5,9 @@ One run covers the snapshot dates START to END, inclusive:
 1. Append to the four bronze tables, each partitioned by ingest date, what the
    dates START - 1 to END need, and set unusable landed payloads aside in the
    quarantine table. A fetch with a landing on those dates is read whole, since
-   the page stop rule spans midnight. Each ratings row is appended once, also one
-   that lands after the rest of its drop.
+   the page stop rule spans midnight; a feed kept by date is opened on the dates
+   of those fetches only. Each ratings row is appended once, also one that lands
+   after the rest of its drop.
 2. Build silver for START - 1 to END from bronze (partition-pruned for the
    feeds; ratings are the newest ever).
 3. Check keys, then replace the silver dates START to END.
@@ -33,6 +34,7 @@ from pyspark.sql import functions as F
 from marquee import schemas, storage, tables
 from marquee.plans import audits, bronze, gold, history
 from marquee.plans import silver as silver_plans
+from marquee.sources import dated_feed
 from marquee.workspace import materialize, new_run_dir
 
 BRONZE_TABLES = {
@@ -45,17 +47,53 @@ REBUILT = "snapshot_date date, table_name string, row_count bigint, compared big
 REFRESHED_TABLES = ("silver_titles",) + schemas.METRICS
 
 
-def land_bronze(spark: SparkSession, data_dir: str, warehouse: str, run_at=bronze.DEFAULT_RUN_AT,
-                needed: Callable[[Column], Column] | None = None) -> None:
-    """Append this run's bronze rows to the four bronze tables.
+def landed_feed(spark: SparkSession, data_dir: str, needed: Callable[[Column], Column] | None) -> tuple[DataFrame, DataFrame]:
+    """Landed pages and responses of the fetches with a page on the needed dates.
 
-    ``needed`` tells from a date whether its feed rows are wanted; None takes all.
+    A feed that is kept by date is read on the dates of those fetches only.
     """
+    if dated_feed.is_dated(spark, data_dir):
+        return dated_feed.read_feed(spark, data_dir, needed)
     pages, responses = tables.trending_pages(spark, data_dir), tables.detail_responses(spark, data_dir)
     if needed is not None:
         fetches = pages.filter(needed(F.to_date("ingested_at"))).select("fetch_id").distinct()
         pages = pages.join(fetches, "fetch_id", "left_semi")
         responses = responses.join(fetches, "fetch_id", "left_semi")
+    return pages, responses
+
+
+def feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days on which feed pages landed, as ``snapshot_date``; no page is parsed."""
+    if dated_feed.is_dated(spark, data_dir):
+        days = dated_feed.fetch_dates(spark, data_dir).filter("table_name = 'trending_pages'").select(dated_feed.FEED_DATE)
+    else:
+        days = tables.trending_pages(spark, data_dir).select(F.to_date("ingested_at"))
+    return days.toDF("snapshot_date").distinct()
+
+
+def missing_days(spark: SparkSession, data_dir: str, stored: DataFrame) -> list[dt.date]:
+    """Snapshot days that the stored history lacks. Only the feed of days without a snapshot is parsed.
+
+    The lists here hold calendar days only.
+    """
+    lacking = [r.snapshot_date for r in feed_days(spark, data_dir).join(history.dates_of(stored), "snapshot_date", "left_anti").collect()]
+    if not lacking:
+        return []
+
+    def needed(day):
+        return day.isin(lacking)
+    pages, _ = landed_feed(spark, data_dir, needed)
+    titles = silver_plans.latest_trending(bronze.trending_of(bronze.feed_records(pages))).filter("title IS NOT NULL")
+    return [r.snapshot_date for r in history.dates_of(titles.filter(needed(F.col("snapshot_date")))).collect()]
+
+
+def land_bronze(spark: SparkSession, data_dir: str, warehouse: str, run_at=bronze.DEFAULT_RUN_AT,
+                needed: Callable[[Column], Column] | None = None) -> None:
+    """Append this run's bronze rows to the four bronze tables.
+
+    ``needed`` tells from a date whether its feed rows are wanted; None takes all.
+    """
+    pages, responses = landed_feed(spark, data_dir, needed)
     trending, detail = bronze.feed_bronze(pages, responses)
     if needed is not None:
         trending, detail = (df.filter(needed(F.to_date("ingested_at"))) for df in (trending, detail))
@@ -148,9 +186,7 @@ def resume_refresh(spark: SparkSession, data_dir: str, warehouse: str,
     path = f"{warehouse}/silver_history"
     if not tables.path_exists(spark, path):
         storage.write_dated(tables.snapshot_archive(spark, data_dir), path, schemas.SILVER_TITLES)
-    # Driver-side lists here hold calendar days only.
-    missing = [r.snapshot_date for r in history.missing_snapshot_dates(
-        gold.trending_silver(spark, data_dir), storage.read_dated(spark, path, schemas.SILVER_TITLES)).collect()]
+    missing = missing_days(spark, data_dir, storage.read_dated(spark, path, schemas.SILVER_TITLES))
     if not missing:
         return spark.createDataFrame([], REBUILT)
 

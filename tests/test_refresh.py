@@ -1,12 +1,14 @@
 """The daily job: a range run equals day-by-day runs, and a rerun changes nothing."""
 
 import datetime as dt
+import pathlib
 import tempfile
 
 from compare import normalised_rows
-from marquee import schemas, storage
+from marquee import schemas, storage, tables
 from marquee.plans import bronze
 from marquee.plans.refresh import REFRESHED_TABLES, daily_refresh, read_bronze, resume_refresh
+from marquee.sources import dated_feed
 
 
 def stored(spark, warehouse, start, end):
@@ -64,3 +66,26 @@ def test_a_resumed_run_completes_the_stored_snapshot(spark, data_root):
     rebuilt = {r.snapshot_date for r in resume_refresh(spark, f"{data_root}/sf0.001", warehouse).collect() if r.table_name == "silver_titles"}
     snapshot = storage.read_dated(spark, f"{warehouse}/silver_titles", schemas.SILVER_TITLES)
     assert rebuilt and {r[0] for r in snapshot.select("snapshot_date").distinct().collect()} == rebuilt
+    assert resume_refresh(spark, f"{data_root}/sf0.001", warehouse).count() == 0
+
+
+def test_a_dated_feed_gives_the_same_day_from_fewer_files(spark, data_root):
+    day, landed = dt.date(2026, 10, 25), f"{data_root}/sf0.001"
+    folder = copied(spark, data_root)
+    pages, responses = tables.trending_pages(spark, landed), tables.detail_responses(spark, landed)
+    # The second batch brings late pages, and responses whose pages landed before; the first one has responses without pages.
+    for part in (0, 1):
+        dated_feed.land_feed(pages.filter(f"crc32(body) % 2 = {part}"), responses.filter(f"crc32(path) % 2 = {part}"), folder)
+    assert all(a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty() for a, b in zip((pages, responses), dated_feed.read_feed(spark, folder)))
+    for name in dated_feed.TABLES:
+        earliest = min(pathlib.Path(folder, dated_feed.FOLDER, name).glob("feed_date=2026-*"))
+        assert earliest.name < "feed_date=2026-10-23"
+        (earliest / "unreadable.parquet").write_text("not a Parquet file")
+
+    results = []
+    for source in (landed, folder):
+        warehouse = tempfile.mkdtemp(prefix="marquee-warehouse-")
+        daily_refresh(spark, source, warehouse, day, day).collect()
+        bronze_rows = {name: read_bronze(spark, warehouse, name).count() for name in ("bronze_trending", "bronze_details")}
+        results.append((stored(spark, warehouse, day, day), bronze_rows))
+    assert results[0] == results[1] and results[0][0]["silver_titles"]
