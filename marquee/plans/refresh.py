@@ -25,6 +25,7 @@ silver and the metrics come out identical. A range run equals day-by-day runs.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from functools import reduce
 
@@ -34,7 +35,7 @@ from pyspark.sql import functions as F
 from marquee import schemas, storage, tables
 from marquee.plans import audits, bronze, gold, history
 from marquee.plans import silver as silver_plans
-from marquee.sources import dated_feed
+from marquee.sources import dated_feed, details, feed
 from marquee.workspace import materialize, new_run_dir
 
 BRONZE_TABLES = {
@@ -44,12 +45,15 @@ BRONZE_TABLES = {
     "bronze_ratings": schemas.BRONZE_RATINGS,
 }
 REBUILT = "snapshot_date date, table_name string, row_count bigint, compared bigint"
+# Column of the stored trending rows: the run that appended them.
+RUN = "run_id"
 REFRESHED_TABLES = ("silver_titles",) + schemas.METRICS
 
 
 def landed_feed(spark: SparkSession, data_dir: str, needed: Callable[[Column], Column] | None) -> tuple[DataFrame, DataFrame]:
-    """Landed pages and responses of the fetches with a page on the needed dates.
+    """Landed pages of the fetches with a page on the needed dates, and responses of those fetches at least.
 
+    Responses are not cut to the fetches here, as that would shuffle their bodies.
     A feed that is kept by date is read on the dates of those fetches only.
     """
     if dated_feed.is_dated(spark, data_dir):
@@ -58,7 +62,6 @@ def landed_feed(spark: SparkSession, data_dir: str, needed: Callable[[Column], C
     if needed is not None:
         fetches = pages.filter(needed(F.to_date("ingested_at"))).select("fetch_id").distinct()
         pages = pages.join(fetches, "fetch_id", "left_semi")
-        responses = responses.join(fetches, "fetch_id", "left_semi")
     return pages, responses
 
 
@@ -71,38 +74,51 @@ def feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return days.toDF("snapshot_date").distinct()
 
 
-def missing_days(spark: SparkSession, data_dir: str, stored: DataFrame) -> list[dt.date]:
-    """Snapshot days that the stored history lacks. Only the feed of days without a snapshot is parsed.
+def missing_days(spark: SparkSession, data_dir: str, stored: DataFrame) -> tuple[list[dt.date], DataFrame | None]:
+    """Snapshot days that the stored history lacks, and the parsed feed records of their fetches.
 
-    The lists here hold calendar days only.
+    Only the feed of days without a snapshot is parsed. The lists here hold calendar days only.
     """
     lacking = [r.snapshot_date for r in feed_days(spark, data_dir).join(history.dates_of(stored), "snapshot_date", "left_anti").collect()]
     if not lacking:
-        return []
+        return [], None
 
     def needed(day):
         return day.isin(lacking)
     pages, _ = landed_feed(spark, data_dir, needed)
-    titles = silver_plans.latest_trending(bronze.trending_of(bronze.feed_records(pages))).filter("title IS NOT NULL")
-    return [r.snapshot_date for r in history.dates_of(titles.filter(needed(F.col("snapshot_date")))).collect()]
+    records = materialize(bronze.feed_records(pages, by_day=True))
+    titles = silver_plans.latest_trending(bronze.trending_of(records)).filter("title IS NOT NULL")
+    return [r.snapshot_date for r in history.dates_of(titles.filter(needed(F.col("snapshot_date")))).collect()], records
 
 
 def land_bronze(spark: SparkSession, data_dir: str, warehouse: str, run_at=bronze.DEFAULT_RUN_AT,
-                needed: Callable[[Column], Column] | None = None) -> None:
+                needed: Callable[[Column], Column] | None = None, records: DataFrame | None = None) -> None:
     """Append this run's bronze rows to the four bronze tables.
 
+    Trending rows are stored with the fetch that listed them and the run that appended them.
     ``needed`` tells from a date whether its feed rows are wanted; None takes all.
+    ``records`` are the parsed feed records of those dates' fetches at least, if the caller has them.
     """
     pages, responses = landed_feed(spark, data_dir, needed)
-    trending, detail = bronze.feed_bronze(pages, responses)
-    if needed is not None:
-        trending, detail = (df.filter(needed(F.to_date("ingested_at"))) for df in (trending, detail))
+    if records is None:
+        records = bronze.feed_records(pages, by_day=True)
+        records = records if needed is None else materialize(records)
+    path, run = f"{warehouse}/bronze_trending", uuid.uuid4().hex
+    trending = records if needed is None else records.filter(needed(F.to_date("ingested_at")))
+    storage.append_partitioned(trending.withColumn(RUN, F.lit(run)), path, bronze.INGEST_DATE, "ingested_at", gathered=True)
+    if needed is None:
+        # The table now holds every record, so the worklist comes from there and not from a second copy.
+        stored = tables.read_written(spark, path, records.schema, f"{RUN} string, {bronze.INGEST_DATE} date")
+        detail = bronze.dated_details(stored.filter(F.col(RUN) == run), responses)
+    else:
+        listed = details.listed_responses(feed.detail_worklist(records), responses)
+        detail = bronze.dated_details(records, listed).filter(needed(F.to_date("ingested_at")))
+        responses = responses.join(pages.select("fetch_id").distinct(), "fetch_id", "left_semi")
+    storage.append_partitioned(detail, f"{warehouse}/bronze_details", bronze.INGEST_DATE, "ingested_at", gathered=True)
     ratings = bronze.ratings_rows(spark, data_dir)
     if tables.path_exists(spark, f"{warehouse}/bronze_ratings"):
         ratings = storage.not_stored(ratings, read_bronze(spark, warehouse, "bronze_ratings"))
     rows = {
-        "bronze_trending": trending,
-        "bronze_details": detail,
         "bronze_basics": bronze.basics_rows(spark, data_dir, run_at),
         "bronze_ratings": ratings,
     }
@@ -186,13 +202,13 @@ def resume_refresh(spark: SparkSession, data_dir: str, warehouse: str,
     path = f"{warehouse}/silver_history"
     if not tables.path_exists(spark, path):
         storage.write_dated(tables.snapshot_archive(spark, data_dir), path, schemas.SILVER_TITLES)
-    missing = missing_days(spark, data_dir, storage.read_dated(spark, path, schemas.SILVER_TITLES))
+    missing, records = missing_days(spark, data_dir, storage.read_dated(spark, path, schemas.SILVER_TITLES))
     if not missing:
         return spark.createDataFrame([], REBUILT)
 
     def needed(day):
         return day.isin(missing)
-    land_bronze(spark, data_dir, warehouse, run_at, needed)
+    land_bronze(spark, data_dir, warehouse, run_at, needed, records)
     rebuilt = stored_silver(spark, warehouse, needed)
     storage.replace_dates(spark, rebuilt, f"{warehouse}/silver_titles", schemas.SILVER_TITLES, missing,
                           table_name="silver_titles", keys=schemas.KEYS["silver_titles"])

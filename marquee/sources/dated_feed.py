@@ -50,7 +50,10 @@ def land_feed(pages: DataFrame, responses: DataFrame, data_dir: str) -> None:
 
 
 def read_feed(spark: SparkSession, data_dir: str, needed: Callable[[Column], Column] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Pages and responses of the fetches with a page on a date that ``needed`` holds for, whole; None takes all fetches."""
+    """Pages of the fetches with a page on a date that ``needed`` holds for, whole; None takes all fetches.
+
+    With them come the responses on the dates of those fetches, which may hold other fetches' responses.
+    """
     known = fetch_dates(spark, data_dir)
     if needed is not None:
         fetches = known.filter((F.col("table_name") == "trending_pages") & needed(F.col(FEED_DATE))).select("fetch_id").distinct()
@@ -62,6 +65,8 @@ def read_feed(spark: SparkSession, data_dir: str, needed: Callable[[Column], Col
         if needed is not None:
             days = [r[FEED_DATE] for r in lie if r.table_name == name]
             held = F.col(FEED_DATE).isin([d for d in days if d is not None])
-            rows = rows.filter(held | F.col(FEED_DATE).isNull() if None in days else held).join(fetches, "fetch_id", "left_semi")
+            rows = rows.filter(held | F.col(FEED_DATE).isNull() if None in days else held)
+            if name == "trending_pages":
+                rows = rows.join(fetches, "fetch_id", "left_semi")
         found.append(tables.spread(schemas.select_schema(rows, schema)))
     return tuple(found)

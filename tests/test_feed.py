@@ -81,3 +81,13 @@ def test_text_after_the_object_makes_a_landing_invalid(spark):
     rows = [("f", T0, body + tail) for tail in (" tail", body, "," + body, "}")]   # made-up damage
     assert feed.invalid_pages(pages_df(spark, rows)).count() == 4
     assert flat_rows(spark, rows) == []
+
+
+def test_a_fetch_is_read_with_one_shuffle_of_its_bodies(spark):
+    plan = feed.flatten_pages(pages_df(spark, [("f", T0, page_body(1, [movie(1)], 1))]))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
+
+
+def test_of_landings_at_the_same_time_the_smallest_body_counts(spark):
+    rows = [("f", T0, page_body(1, [movie(i)], 2)) for i in (3, 2, 4)] + [("f", T0, page_body(2, [movie(9)], 2))] * 2
+    assert flat_rows(spark, rows) == [("f", 1, 0, 2), ("f", 2, 0, 9)]
