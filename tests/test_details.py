@@ -1,6 +1,6 @@
 """Detail lookups: pairing with responses, retries and the gap listing."""
 
-from helpers import T0, page_body, pages_df, responses_df
+from helpers import T0, movie, page_body, pages_df, responses_df
 from marquee.sources import details, feed
 
 
@@ -46,3 +46,10 @@ def test_invalid_successful_responses_are_listed(spark):
 def test_repeated_keys_do_not_fail_a_response(spark):
     body = '{"id": 1, "genres": [{"id": 1, "id": 2, "name": "A"}]}'   # made-up repeated key
     assert details.invalid_responses(responses_df(spark, [("f", "/movie/1", 200, body)])).count() == 0
+
+
+def test_listed_responses_keep_every_landing_of_a_wanted_lookup_only(spark):
+    worklist = feed.detail_worklist(feed.flatten_pages(pages_df(spark, [("f", T0, page_body(1, [movie(1), movie(1)], 1))])))
+    landed = [("f", "/movie/1", 503, None), ("f", "/movie/1", 200, "{}"), ("f", "/movie/2", 200, "{}"), ("g", "/movie/1", 200, "{}")]
+    kept = details.listed_responses(worklist, responses_df(spark, landed)).select("fetch_id", "path", "status", "body").collect()
+    assert sorted(map(tuple, kept), key=lambda r: r[2]) == [landed[1], landed[0]]
