@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from marquee.storage import overwrite_mode
 from marquee.tables import path_exists, read_written
+from marquee.workspace import PARQUET
 
 BUCKETS = 64
 BUCKET = "fetch_bucket"
@@ -33,7 +34,7 @@ def fetch_bucket(buckets: int = BUCKETS):
 def _overwrite_batch(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Write df under path, replacing only the partitions it holds (replay-safe)."""
     with overwrite_mode(df.sparkSession, "dynamic"):
-        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
+        df.write.mode("overwrite").options(**PARQUET).partitionBy(*partition_cols).parquet(path)
 
 
 def store_landings(batch: DataFrame, path: str, batch_id: int) -> None:
@@ -42,12 +43,12 @@ def store_landings(batch: DataFrame, path: str, batch_id: int) -> None:
     _overwrite_batch(rows, path, [BUCKET, BATCH])
 
 
-def read_landings(spark: SparkSession, path: str, schema, fetch_ids: DataFrame, buckets: list[int]) -> DataFrame:
-    """Stored landings of the given fetches; only their buckets are read."""
+def read_landings(spark: SparkSession, path: str, schema, fetch_ids: DataFrame | None, buckets: list[int]) -> DataFrame:
+    """Stored landings of the given fetches (None: of all fetches in the buckets); only their buckets are read."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], schema)
     stored = read_written(spark, path, schema, f"{BUCKET} int, {BATCH} long").filter(F.col(BUCKET).isin(buckets))
-    wanted = stored.join(fetch_ids, "fetch_id", "left_semi")
+    wanted = stored if fetch_ids is None else stored.join(fetch_ids, "fetch_id", "left_semi")
     return wanted.select(*[f.name for f in schema.fields])
 
 
@@ -64,14 +65,16 @@ def write_version(rows: DataFrame, log_path: str, versions_path: str, fetch_ids:
 
     ``versions`` records every (fetch_id, version) written, including fetches
     that now derive no rows, so their earlier rows stop counting, together with
-    the ingest dates the version's rows fall on (a handful per fetch).
+    the ingest dates the version's rows fall on (a handful per fetch). Those are
+    read from the log just written, so the rows are derived once.
     """
     tagged = (rows.withColumn(VERSION, F.lit(batch_id).cast("long"))
                   .withColumn(INGEST_DATE, F.to_date(F.col(date_of)))
                   .withColumn(BATCH, F.lit(batch_id)))
     _overwrite_batch(tagged, log_path, [BATCH, INGEST_DATE])
-    spans = (rows.select("fetch_id", F.to_date(F.col(date_of)).alias("_d")).distinct()
-                 .groupBy("fetch_id").agg(F.array_sort(F.collect_list("_d")).alias("dates")))
+    written = read_written(rows.sparkSession, log_path, tagged.schema, "").filter(F.col(BATCH) == batch_id)
+    spans = (written.select("fetch_id", INGEST_DATE).distinct()
+                    .groupBy("fetch_id").agg(F.array_sort(F.collect_list(INGEST_DATE)).alias("dates")))
     marks = (fetch_ids.join(spans, "fetch_id", "left")
              .select("fetch_id", F.lit(batch_id).cast("long").alias(VERSION),
                      F.coalesce(F.col("dates"), F.array().cast("array<date>")).alias("dates"),

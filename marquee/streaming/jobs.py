@@ -17,7 +17,7 @@ from marquee.plans import bronze, gold
 from marquee.plans import silver as silver_plans
 from marquee.sources import details, feed
 from marquee.streaming import fetch_log as log
-from marquee.workspace import new_run_dir
+from marquee.workspace import materialize, new_run_dir
 
 COUNT_COLUMNS = ["ingest_date", "landings", "valid_landings", "fetches"]
 
@@ -124,9 +124,9 @@ class DetailsStream:
         log.store_landings(page_rows, self.pages, batch_id)
         log.store_landings(response_rows, self.responses, batch_id)
         pages = log.read_landings(spark, self.pages, schemas.TRENDING_PAGES, ids, buckets)
-        responses = log.read_landings(spark, self.responses, schemas.DETAIL_RESPONSES, ids, buckets)
-        worklist = feed.detail_worklist(feed.flatten_pages(pages, parse_records=True))
-        attached = details.detail_responses_attach(worklist, responses)
+        responses = log.read_landings(spark, self.responses, schemas.DETAIL_RESPONSES, None, buckets)
+        worklist = materialize(feed.detail_worklist(feed.flatten_pages(pages, parse_records=True)))
+        attached = details.detail_responses_attach(worklist, details.listed_responses(worklist, responses))
         rows = bronze.bronze_details(attached, carry=("fetch_id",))
         log.write_version(rows, self.log, self.versions, ids, batch_id, "ingested_at")
 

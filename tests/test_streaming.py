@@ -4,10 +4,13 @@ import tempfile
 
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 from compare import normalised_rows
+from helpers import T0
 from marquee import schemas, tables
 from marquee.jobs import JOBS
-from marquee.streaming import jobs
+from marquee.streaming import fetch_log, jobs
 
 
 def land_in_pieces(src: str, folder: str, pieces: int, order_by: str | None):
@@ -84,3 +87,17 @@ def test_day_counts_stream_with_late_rows(spark, data_root):
         job = jobs.DayCountsStream(spark, work)
         job.run(jobs.stream_source(spark, landing, schemas.TRENDING_PAGES))
     assert same_rows(job.result(), jobs.ingest_day_counts(tables.trending_pages(spark, data_dir)))
+
+
+def test_a_version_derives_its_rows_once(spark, tmp_path):
+    derived = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(fetch_id):
+        derived.add(1)
+        return fetch_id
+    ids = spark.createDataFrame([("f",)], "fetch_id string")
+    rows = ids.select(counted("fetch_id").alias("fetch_id"), F.lit(T0).cast("timestamp_ntz").alias("ingested_at"))
+    fetch_log.write_version(rows, f"{tmp_path}/log", f"{tmp_path}/versions", ids, 0, "ingested_at")
+    assert derived.value == 1
+    assert fetch_log.read_versions(spark, f"{tmp_path}/versions").first().dates == [T0.date()]
