@@ -30,9 +30,13 @@ PHRASES_PER_LANGUAGE = 2000
 UNKNOWN = "und"
 MARKS = ".,;:!?\n\v\f\r"
 
-# Occurrences in one partition of the hashes, and how many of them a task gathers before it sends them on.
+# Occurrences in one partition of the hashes, how many of them a task gathers before it counts them and sends
+# them on, and how many of those make up one row.
 PARTITION_MASS = 8_000_000
-SENT_AT_ONCE = 8_000_000
+GATHERED = 8_000_000
+ROW_MASS = 500_000
+# Bytes of text that the first pass takes apart at once; each takes some 15 bytes of memory.
+TEXT_AT_ONCE = 2 << 20
 BITMAP_BITS = 28
 
 # Upper case to lower, tabs to blanks, and what ends a piece to a byte that no UTF-8 text has.
@@ -86,46 +90,64 @@ class Summary:
         return self.keys[self.counts + self.error >= self.least]
 
 
-def frequent_bitmap(docs: DataFrame, occurrences: int, least_count: int, most_words: int) -> np.ndarray:
-    """A bitmap by the first ``BITMAP_BITS`` bits of the keys, with all phrases that occur ``least_count`` times."""
-    split_bits = min(BITMAP_BITS - 3, max(0, math.ceil(math.log2(max(1, occurrences) / PARTITION_MASS))))
-    kept_bits = BITMAP_BITS - split_bits
-    # Twice the mean, since hashes don't deal out the occurrences evenly.
-    capacity = 2 * occurrences // (least_count << split_bits) + 1
+def counted_hashes(hashes: np.ndarray, split_bits: int) -> Iterator[pa.RecordBatch]:
+    """The first ``32 + split_bits`` bits of the hashes with their counts, by ``part`` (the first ``split_bits``).
 
-    def send(gathered: list[np.ndarray]) -> pa.RecordBatch:
-        keys, counts = np.unique(np.concatenate(gathered or [np.zeros(0, np.uint64)]) >> np.uint64(32 - split_bits), return_counts=True)
+    Sorts ``hashes`` in place. A hash at the border of two rows may be in both.
+    """
+    hashes >>= np.uint64(32 - split_bits)
+    hashes.sort()
+    for start in range(0, len(hashes), ROW_MASS):
+        keys, counts = np.unique(hashes[start:start + ROW_MASS], return_counts=True)
         parts = (keys >> np.uint64(32)).astype(np.int64)
         starts = np.flatnonzero(np.diff(parts, prepend=-1))
         stops = [*starts[1:], len(keys)]
-        return pa.RecordBatch.from_arrays([
+        yield pa.RecordBatch.from_arrays([
             pa.array(parts[starts], pa.int64()),
             pa.array([keys[a:b].astype(np.uint32).tobytes() for a, b in zip(starts, stops)], pa.binary()),
             pa.array([counts[a:b].astype(np.uint32).tobytes() for a, b in zip(starts, stops)], pa.binary())], names=["part", "keys", "counts"])
 
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, size = [], 0
-        for batch in batches:
-            for part in slices([batch], "text"):
-                for *_, keys in phrases(part, most_words):
-                    gathered.append(keys)
-                    size += len(keys)
-                if size > SENT_AT_ONCE:
-                    yield send(gathered)
-                    gathered, size = [], 0
-        yield send(gathered)
+
+def count_hashes(batches: Iterator[pa.RecordBatch], most_words: int, split_bits: int) -> Iterator[pa.RecordBatch]:
+    """Hashes of all phrases with their counts; memory doesn't grow with the texts."""
+    gathered, size = np.empty(GATHERED, np.uint64), 0
+    for part in slices(batches, "text", TEXT_AT_ONCE):
+        for *_, keys in phrases(part, most_words):
+            while len(keys):
+                taken, keys = np.split(keys, [GATHERED - size])
+                gathered[size:size + len(taken)] = taken
+                size += len(taken)
+                if size == GATHERED:
+                    yield from counted_hashes(gathered, split_bits)
+                    size = 0
+    yield from counted_hashes(gathered[:size], split_bits)
+
+
+def frequent_bitmap(docs: DataFrame, occurrences: int, least_count: int, most_words: int) -> np.ndarray:
+    """A bitmap by the first ``BITMAP_BITS`` bits of the keys, with all phrases that occur ``least_count`` times."""
+    split_bits = min(BITMAP_BITS - 3, max(0, math.ceil(math.log2(max(1, occurrences) / PARTITION_MASS))))
+    kept_bits = BITMAP_BITS - split_bits
+    # Twice the mean, since hashes don't deal out the occurrences evenly.
+    capacity = 2 * occurrences // (least_count << split_bits) + 1
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary, part = Summary(capacity, least_count), 0
+        summary, part, waiting, size = Summary(capacity, least_count), 0, [], 0
         for batch in batches:
-            for part, keys, counts in zip(*(c.to_pylist() for c in batch.columns)):
-                summary.merge(np.frombuffer(keys, np.uint32), np.frombuffer(counts, np.uint32))
+            for row in range(batch.num_rows):
+                part, *arrays = (column[row].as_py() for column in batch.columns)
+                waiting.append([np.frombuffer(values, np.uint32) for values in arrays])
+                size += len(waiting[-1][0])
+                if size > capacity:
+                    summary.merge(*map(np.concatenate, zip(*waiting)))
+                    waiting, size = [], 0
+        if waiting:
+            summary.merge(*map(np.concatenate, zip(*waiting)))
         bits = np.zeros(1 << kept_bits - 3, np.uint8)
         places = summary.frequent() >> np.uint32(32 - kept_bits)
         np.bitwise_or.at(bits, places >> 3, np.uint8(1) << (places & 7).astype(np.uint8))
         yield pa.RecordBatch.from_arrays([pa.array([part], pa.int64()), pa.array([bits.tobytes()], pa.binary())], names=["part", "bits"])
 
-    summaries = docs.mapInArrow(summarise, "part long, keys binary, counts binary")
+    summaries = docs.mapInArrow(lambda batches: count_hashes(batches, most_words, split_bits), "part long, keys binary, counts binary")
     bitmap = np.zeros(1 << BITMAP_BITS - 3, np.uint8)
     for part, bits in summaries.groupBy("part").applyInArrow(merge, "part long, bits binary").collect():
         start = part << kept_bits - 3

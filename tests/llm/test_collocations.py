@@ -2,10 +2,13 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 
+from marquee.llm import collocations
 from marquee.llm.collocations import Summary, mine_collocations
 
 DRAW = random.Random(11)
@@ -59,3 +62,30 @@ def test_a_summary_with_more_counters_than_mass_by_least_count_keeps_every_frequ
     frequent = {key for key, count in Counter(keys.tolist()).items() if count >= 10}
     assert frequent <= set(summary.frequent().tolist()) and frequent <= set(small.frequent().tolist())
     assert 0 < small.error < 10
+
+
+def test_hashes_are_counted_with_little_memory_besides_their_own():
+    hashes = np.random.default_rng(5).integers(0, 1 << 64, 4_000_000, np.uint64)
+    tracemalloc.start()
+    sent = sum(len(keys.as_py()) // 4 for batch in collocations.counted_hashes(hashes, 3) for keys in batch["keys"])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sent > 3_990_000 and peak < hashes.nbytes
+
+
+def test_counts_do_not_depend_on_how_many_hashes_are_gathered(monkeypatch):
+    texts = [" ".join(DRAW.choices("abcdefgh", k=DRAW.randrange(90))) for _ in range(60)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 60, "text": texts})
+
+    def counts():
+        found = Counter()
+        for rows in collocations.count_hashes(iter([batch]), 3, 2):
+            for part, *arrays in zip(*(column.to_pylist() for column in rows.columns)):
+                keys, numbers = (np.frombuffer(values, np.uint32).tolist() for values in arrays)
+                found.update({(part, key): number for key, number in zip(keys, numbers)})
+        return found
+
+    whole = counts()
+    monkeypatch.setattr(collocations, "GATHERED", 100)
+    monkeypatch.setattr(collocations, "ROW_MASS", 7)
+    assert counts() == whole and sum(whole.values()) == sum(max(0, len(t.split()) - k) for t in texts for k in range(3))
