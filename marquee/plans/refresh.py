@@ -35,7 +35,7 @@ from pyspark.sql import functions as F
 from marquee import schemas, storage, tables
 from marquee.plans import audits, bronze, gold, history
 from marquee.plans import silver as silver_plans
-from marquee.sources import dated_feed, details, feed
+from marquee.sources import dated_feed, feed
 from marquee.workspace import materialize, new_run_dir
 
 BRONZE_TABLES = {
@@ -50,19 +50,20 @@ RUN = "run_id"
 REFRESHED_TABLES = ("silver_titles",) + schemas.METRICS
 
 
-def landed_feed(spark: SparkSession, data_dir: str, needed: Callable[[Column], Column] | None) -> tuple[DataFrame, DataFrame]:
-    """Landed pages of the fetches with a page on the needed dates, and responses of those fetches at least.
+def landed_feed(spark: SparkSession, data_dir: str,
+                needed: Callable[[Column], Column] | None) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Landed pages of the fetches with a page on the needed dates, responses of those fetches at least, and the fetches' days.
 
-    Responses are not cut to the fetches here, as that would shuffle their bodies.
+    The days are stored, so that Spark knows their size: while they are small enough
+    to broadcast, payloads get their day without a shuffle.
     A feed that is kept by date is read on the dates of those fetches only.
     """
     if dated_feed.is_dated(spark, data_dir):
-        return dated_feed.read_feed(spark, data_dir, needed)
-    pages, responses = tables.trending_pages(spark, data_dir), tables.detail_responses(spark, data_dir)
-    if needed is not None:
-        fetches = pages.filter(needed(F.to_date("ingested_at"))).select("fetch_id").distinct()
-        pages = pages.join(fetches, "fetch_id", "left_semi")
-    return pages, responses
+        pages, responses = dated_feed.read_feed(spark, data_dir, needed)
+    else:
+        pages, responses = tables.trending_pages(spark, data_dir), tables.detail_responses(spark, data_dir)
+    fetch_days = materialize(feed.fetch_days(pages, needed))
+    return pages.join(fetch_days, "fetch_id", "left" if needed is None else "inner"), responses, fetch_days
 
 
 def feed_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,8 +86,8 @@ def missing_days(spark: SparkSession, data_dir: str, stored: DataFrame) -> tuple
 
     def needed(day):
         return day.isin(lacking)
-    pages, _ = landed_feed(spark, data_dir, needed)
-    records = materialize(bronze.feed_records(pages, by_day=True))
+    pages, *_ = landed_feed(spark, data_dir, needed)
+    records = materialize(bronze.feed_records(pages))
     titles = silver_plans.latest_trending(bronze.trending_of(records)).filter("title IS NOT NULL")
     return [r.snapshot_date for r in history.dates_of(titles.filter(needed(F.col("snapshot_date")))).collect()], records
 
@@ -99,9 +100,9 @@ def land_bronze(spark: SparkSession, data_dir: str, warehouse: str, run_at=bronz
     ``needed`` tells from a date whether its feed rows are wanted; None takes all.
     ``records`` are the parsed feed records of those dates' fetches at least, if the caller has them.
     """
-    pages, responses = landed_feed(spark, data_dir, needed)
+    pages, responses, fetch_days = landed_feed(spark, data_dir, needed)
     if records is None:
-        records = bronze.feed_records(pages, by_day=True)
+        records = bronze.feed_records(pages)
         records = records if needed is None else materialize(records)
     path, run = f"{warehouse}/bronze_trending", uuid.uuid4().hex
     trending = records if needed is None else records.filter(needed(F.to_date("ingested_at")))
@@ -109,11 +110,10 @@ def land_bronze(spark: SparkSession, data_dir: str, warehouse: str, run_at=bronz
     if needed is None:
         # The table now holds every record, so the worklist comes from there and not from a second copy.
         stored = tables.read_written(spark, path, records.schema, f"{RUN} string, {bronze.INGEST_DATE} date")
-        detail = bronze.dated_details(stored.filter(F.col(RUN) == run), responses)
+        detail = bronze.dated_details(stored.filter(F.col(RUN) == run), responses, fetch_days)
     else:
-        listed = details.listed_responses(feed.detail_worklist(records), responses)
-        detail = bronze.dated_details(records, listed).filter(needed(F.to_date("ingested_at")))
-        responses = responses.join(pages.select("fetch_id").distinct(), "fetch_id", "left_semi")
+        detail = bronze.dated_details(records, responses, fetch_days).filter(needed(F.to_date("ingested_at")))
+        responses = responses.join(fetch_days, "fetch_id", "left_semi")
     storage.append_partitioned(detail, f"{warehouse}/bronze_details", bronze.INGEST_DATE, "ingested_at", gathered=True)
     ratings = bronze.ratings_rows(spark, data_dir)
     if tables.path_exists(spark, f"{warehouse}/bronze_ratings"):

@@ -1,5 +1,7 @@
 """Detail lookups: pairing with responses, retries and the gap listing."""
 
+from pyspark.sql import functions as F
+
 from helpers import T0, movie, page_body, pages_df, responses_df
 from marquee.sources import details, feed
 
@@ -53,3 +55,17 @@ def test_listed_responses_keep_every_landing_of_a_wanted_lookup_only(spark):
     landed = [("f", "/movie/1", 503, None), ("f", "/movie/1", 200, "{}"), ("f", "/movie/2", 200, "{}"), ("g", "/movie/1", 200, "{}")]
     kept = details.listed_responses(worklist, responses_df(spark, landed)).select("fetch_id", "path", "status", "body").collect()
     assert sorted(map(tuple, kept), key=lambda r: r[2]) == [landed[1], landed[0]]
+
+
+def test_attaching_by_day_pairs_the_same_rows_and_moves_each_body_once(spark):
+    later = T0.replace(day=T0.day + 1)
+    pages = pages_df(spark, [("f", T0, page_body(1, [movie(1), movie(2)], 2)), ("f", later, page_body(2, [movie(1), movie(3)], 2)),
+                             ("g", later, page_body(1, [movie(1), movie(4)], 1))])
+    rows = feed.detail_worklist(feed.flatten_pages(pages)).collect()
+    worklist = spark.createDataFrame(rows, "fetch_id string, page int, position int, ingested_at timestamp_ntz, tmdb_id long, media_type string, path string")
+    responses = responses_df(spark, [("f", "/movie/1", 200, '{"id": 1}'), ("f", "/movie/1", 200, '{"id": 0}'), ("f", "/movie/2", 503, None),
+                                     ("f", "/movie/3", 200, "{}"), ("f", "/movie/9", 200, "{}"), ("g", "/movie/1", 200, "{}"), ("h", "/movie/1", 200, "{}")])
+    days = spark.createDataFrame([tuple(r) for r in feed.fetch_days(pages).collect()], "fetch_id string, fetch_day date")
+    attached = details.attach_by_day(worklist, responses, F.broadcast(days))
+    assert attached._jdf.queryExecution().executedPlan().toString().count("partitioning(") == 1
+    assert sorted(attached.collect()) == sorted(details.detail_responses_attach(worklist, responses).collect()) and attached.count() == 3
